@@ -21,3 +21,22 @@ def reference_sql(job: str) -> str:
 
 def jobs_with_sql() -> list[str]:
     return sorted(p.stem for p in (_HERE / "sql").glob("*.sql"))
+
+
+#: Modules that hold jobs, by data family.
+FAMILIES = ["generation", "plant", "telemetry", "process", "machine", "land_use", "traffic", "led",
+            "sound", "pixels", "air_quality", "models"]
+
+
+def find_job(name: str):
+    """The job function called ``name`` in one of the family modules."""
+    import importlib
+    for family in FAMILIES:
+        try:
+            module = importlib.import_module(f"fleetframe.plans.{family}")
+        except ModuleNotFoundError:
+            continue
+        fn = getattr(module, name, None)
+        if callable(fn):
+            return fn
+    raise KeyError(name)

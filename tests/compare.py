@@ -1,5 +1,6 @@
 """Compare a Spark result with a DuckDB result, row for row."""
 
+import datetime
 import math
 
 import numpy as np
@@ -21,6 +22,10 @@ def _norm(v):
         return v.to_pydatetime()
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return pd.Timestamp(v).tz_convert("UTC").tz_localize(None).to_pydatetime()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     return v
