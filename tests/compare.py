@@ -8,7 +8,7 @@ import pandas as pd
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -58,8 +58,13 @@ def duck_rows(con, sql, cols):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v)) if not isinstance(v, (int, float)) else (1, float(v))
-                 for v in row)
+    def one(v):
+        if v is None:
+            return (0, 0.0, "")
+        if isinstance(v, (int, float)):
+            return (1, float(v), "")
+        return (2, 0.0, str(v))
+    return tuple(one(v) for v in row)
 
 
 def assert_same(df, con, sql, key=None, rtol=1e-6, atol=1e-9):
