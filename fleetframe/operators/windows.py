@@ -122,3 +122,29 @@ def drop_tainted_periods(df: DataFrame, keys: list[str], period: Column, cols: l
         bad = bad | q(c).isNull()
     w = Window.partitionBy(*[q(k) for k in keys], period)
     return df.withColumn("_bad", F.max(bad).over(w)).filter(~F.col("_bad")).drop("_bad")
+
+
+def sequence_windows(df: DataFrame, keys: list[str], ts: str, segment: str, features: list[str],
+                     target: str, length: int = 24) -> DataFrame:
+    """Training windows: for each row t, ``x`` holds the feature rows
+    t-length..t-1 (oldest first) and ``y`` the target of row t.  Windows that
+    cross a segment break or hold a null are skipped.
+
+    The frame is ``rowsBetween(-length, -1)`` on the series window, so the
+    rows of one series are sorted once; project to the needed columns first
+    since every output row carries ``length`` feature rows.
+    """
+    w = series_window(keys, ts)
+    frame = w.rowsBetween(-length, -1)
+    row = F.array(*[q(c).cast("double") for c in features])
+    nulls = sum([q(c).isNull().cast("int") for c in features[1:]], q(features[0]).isNull().cast("int"))
+    slim = df.select(*[q(k) for k in keys], q(ts), q(segment), *[q(c) for c in dict.fromkeys(features + [target])])
+    out = slim.select(
+        *[q(k) for k in keys], q(ts),
+        F.collect_list(row).over(frame).alias("x"),
+        q(target).cast("double").alias("y"),
+        (F.lag(q(segment), length).over(w) == q(segment)).alias("_same"),
+        F.sum(nulls).over(frame).alias("_nulls"))
+    return (out.filter(F.col("_same") & (F.col("_nulls") == 0) & F.col("y").isNotNull()
+                       & (F.size("x") == length))
+            .drop("_same", "_nulls"))
