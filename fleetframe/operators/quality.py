@@ -108,3 +108,54 @@ def constant_columns(df: DataFrame, cols: list[str]) -> list[str]:
                  *[F.max(q(c)).alias(f"_hi{i}") for i, c in enumerate(cols)]).first()
     return [c for i, c in enumerate(cols)
             if row[f"_lo{i}"] is None or row[f"_lo{i}"] == row[f"_hi{i}"]]
+
+
+def stack_columns(df: DataFrame, cols: list[str], keep: list[str] = ()) -> DataFrame:
+    """Long form (keep..., column, value) of ``cols``, nulls dropped.
+
+    Wide tables are profiled in this form: one aggregate grouped by column
+    instead of hundreds of aggregate expressions in one code-generated stage.
+    """
+    long = df.select(*[q(k) for k in keep], F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), q(c).cast("double").alias("value")) for c in cols])).alias("_p"))
+    return long.select(*keep, "_p.column", "_p.value").filter(F.col("value").isNotNull())
+
+
+def fence_columns(k: float = 1.5) -> list[Column]:
+    iqr = F.col("q3") - F.col("q1")
+    return [(F.col("q1") - k * iqr).alias("lower"), (F.col("q3") + k * iqr).alias("upper")]
+
+
+def box_stats(long: DataFrame, group: list[str], k: float = 1.5) -> DataFrame:
+    """Exact interpolated quartiles, whiskers and outlier counts per group of
+    (group..., value) rows.
+
+    Quartiles go through the distributed exact-quantile helper; the fences
+    (one row per group) are joined back to the values for the whiskers.
+    """
+    from fleetframe.operators.ordered import exact_quantiles
+    quarts = exact_quantiles(long, group, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    fences = quarts.select(*group, "n", "q1", "median", "q3", *fence_columns(k))
+    v = F.col("value")
+    inside = (v >= F.col("lower")) & (v <= F.col("upper"))
+    whiskers = (long.join(fences.select(*group, "lower", "upper"), group)
+                .groupBy(*group)
+                .agg(F.min(F.when(inside, v)).alias("lo_whisker"), F.max(F.when(inside, v)).alias("hi_whisker"),
+                     F.count_if(~inside).alias("outliers")))
+    return fences.join(whiskers, group, "left").select(
+        *group, "n", "q1", "median", "q3", "lo_whisker", "hi_whisker", F.col("outliers").cast("long"))
+
+
+def approx_fences(long: DataFrame, group: list[str], k: float = 1.5, accuracy: int = 10_000) -> DataFrame:
+    """Fences from approximate quartiles (rank error at most n / accuracy) and
+    the count of values strictly outside them, per group."""
+    quarts = long.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("value", [0.25, 0.75], accuracy).alias("_q"))
+    fences = quarts.select(*group, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")).select(
+        "*", *fence_columns(k))
+    v = F.col("value")
+    outside = long.join(fences.select(*group, "lower", "upper"), group).groupBy(*group).agg(
+        F.count_if((v < F.col("lower")) | (v > F.col("upper"))).alias("outliers"))
+    return fences.join(outside, group, "left").select(
+        *group, "n", "q1", "q3", "lower", "upper", F.coalesce(F.col("outliers"), F.lit(0)).cast("long").alias("outliers"))
