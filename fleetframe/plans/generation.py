@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetframe.functions.columns import any_null, q
+from fleetframe.operators.correlation import correlation_matrix, prune_correlated, target_correlation
 from fleetframe.operators.quality import keep_most_complete, missing_profile, range_condition
 from fleetframe.operators.windows import (calendar_features, drop_tainted_periods, gap_safe_features,
                                           interpolate_short_gaps, segment_ids)
@@ -264,3 +265,37 @@ def generation_gap_safe_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     feats = write_and_reload(feature_frame(clean_hourly(raw)).select(*FEATURE_COLUMNS), f"{run}/features")
     segments(clean_hourly(raw)).filter(F.col("segment_id") > 1).write.parquet(f"{run}/segment_breaks")
     return feats
+
+
+def clean_table(spark: SparkSession, sf_dir: str, job: str) -> DataFrame:
+    """The clean hourly table written once below the shared folder; the
+    statistics jobs read it several times."""
+    raw = read_table(spark, sf_dir, "generation_hourly")
+    return write_and_reload(clean_hourly(raw), f"{new_run_dir(spark, job)}/clean")
+
+
+def generation_correlation_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    clean = clean_table(spark, sf_dir, "generation_correlation_matrix")
+    return correlation_matrix(clean, MEASURES)
+
+
+def generation_target_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    clean = clean_table(spark, sf_dir, "generation_target_correlation")
+    return target_correlation(clean, "generation_mwh", [m for m in MEASURES if m != "generation_mwh"])
+
+
+#: Years whose rows fit models (and the correlations that prune their inputs).
+TRAIN_YEARS = (2020, 2022)
+
+
+def generation_prune_correlated(spark: SparkSession, sf_dir: str, threshold: float = 0.95) -> DataFrame:
+    clean = clean_table(spark, sf_dir, "generation_prune_correlated")
+    features = [m for m in MEASURES if m != "generation_mwh"]
+    ranking = [r["feature"] for r in target_correlation(clean, "generation_mwh", features)
+               .orderBy("rank").collect()]  # one row per feature
+    train = clean.filter(F.year("ts").between(*TRAIN_YEARS))
+    matrix = {(r["a"], r["b"]): r["pearson"] for r in
+              correlation_matrix(train, features, spearman=False).collect()}  # features squared, small
+    rows = prune_correlated(ranking, matrix, threshold)
+    return spark.createDataFrame(rows, "feature string, rank int, kept boolean, blocked_by string, "
+                                       "r_with_blocker double")
