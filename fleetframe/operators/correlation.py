@@ -30,13 +30,22 @@ def average_ranks(rows: DataFrame, col: str, out: str) -> DataFrame:
     return cum.select(F.col("_v").alias(col), (F.col("_before") + (F.col("_c") + 1) / 2.0).alias(out))
 
 
+#: Aggregates per pair: count, co-moments and the ranges that detect a
+#: constant side exactly (a sum of squares of equal values can come out as
+#: rounding noise instead of 0).
+W = 8
+
+
 def _pearson(x: str, y: str) -> list:
     both = q(x).isNotNull() & q(y).isNotNull()
-    return [F.count_if(both), F.regr_sxy(q(y), q(x)), F.regr_sxx(q(y), q(x)), F.regr_syy(q(y), q(x))]
+    return [F.count_if(both), F.regr_sxy(q(y), q(x)), F.regr_sxx(q(y), q(x)), F.regr_syy(q(y), q(x)),
+            F.min(F.when(both, q(x))), F.max(F.when(both, q(x))), F.min(F.when(both, q(y))),
+            F.max(F.when(both, q(y)))]
 
 
-def _r(sxy, sxx, syy, same: bool):
-    if sxy is None or not sxx or not syy:
+def _r(values, same: bool):
+    _, sxy, sxx, syy, xlo, xhi, ylo, yhi = values
+    if sxy is None or xlo is None or xlo == xhi or ylo == yhi or not sxx or not syy:
         return None
     if same:
         return 1.0
@@ -60,8 +69,8 @@ def correlation_matrix(df: DataFrame, cols: list[str], spearman: bool = True) ->
     raw = rows.agg(*aggs).first()
     stats = {}
     for i, (a, b) in enumerate(pairs):
-        n, sxy, sxx, syy = raw[4 * i: 4 * i + 4]
-        stats[(a, b)] = [n, _r(sxy, sxx, syy, a == b), None]
+        values = raw[W * i: W * i + W]
+        stats[(a, b)] = [values[0], _r(values, a == b), None]
     if spearman:
         ranked = rows
         for c in complete:
@@ -73,8 +82,7 @@ def correlation_matrix(df: DataFrame, cols: list[str], spearman: bool = True) ->
                 aggs += _pearson(f"_rk_{a}", f"_rk_{b}")
             res = ranked.agg(*aggs).first()
             for i, (a, b) in enumerate(simple):
-                _, sxy, sxx, syy = res[4 * i: 4 * i + 4]
-                stats[(a, b)][2] = _r(sxy, sxx, syy, a == b)
+                stats[(a, b)][2] = _r(res[W * i: W * i + W], a == b)
         for a, b in pairs:
             if (a, b) in simple:
                 continue
@@ -82,8 +90,7 @@ def correlation_matrix(df: DataFrame, cols: list[str], spearman: bool = True) ->
                 rows.filter(q(a).isNotNull()).select(a)
             pr = both.join(average_ranks(both, a, "_ra"), a)
             pr = pr.join(average_ranks(both, b, "_rb"), b) if a != b else pr.withColumn("_rb", F.col("_ra"))
-            _, sxy, sxx, syy = pr.agg(*_pearson("_ra", "_rb")).first()
-            stats[(a, b)][2] = _r(sxy, sxx, syy, a == b)
+            stats[(a, b)][2] = _r(pr.agg(*_pearson("_ra", "_rb")).first(), a == b)
     out = []
     for (a, b), (n, p, s) in stats.items():
         out.append((a, b, int(n), p, s))
@@ -103,8 +110,7 @@ def target_correlation(df: DataFrame, target: str, features: list[str], high: fl
     res = df.agg(*aggs).first()
     rows = []
     for i, f in enumerate(features):
-        _, sxy, sxx, syy = res[4 * i: 4 * i + 4]
-        r = _r(sxy, sxx, syy, False)
+        r = _r(res[W * i: W * i + W], False)
         group = None if r is None else ("strong" if abs(r) >= high else "weak" if abs(r) <= low else "middle")
         rows.append((f, r, group))
     order = sorted(rows, key=lambda t: (t[1] is None, -abs(t[1]) if t[1] is not None else 0.0, t[0]))
