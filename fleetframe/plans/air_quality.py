@@ -79,3 +79,63 @@ def hourly_profile(typed: DataFrame, value: str = "co_gt") -> DataFrame:
 
 def air_quality_hourly_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return hourly_profile(ingest(read_table(spark, sf_dir, "air_quality")))
+
+
+# ---------------------------------------------------------------- forecast
+
+WINDOW = 24
+TARGET = "co_gt"
+TRAIN_SHARE = 0.8
+MAX_NULL_SHARE = 0.5
+
+
+def forecast_samples(typed: DataFrame) -> tuple[DataFrame, list[str]]:
+    """24-hour windows of min-max scaled measures (scaled on training hours)
+    with the next hour's CO, tagged train or test by the target hour's
+    position in its station's history."""
+    from pyspark.ml.functions import array_to_vector
+
+    from fleetframe.operators import prep
+    from fleetframe.operators.windows import segment_ids, sequence_windows
+    measures = [c for c in typed.columns if c not in ("station_id", "ts")]
+    row = typed.agg(F.count(F.lit(1)).alias("_n"), *[F.count(q(m)).alias(m) for m in measures]).first()
+    kept = [m for m in measures if row["_n"] and 1 - row[m] / row["_n"] < MAX_NULL_SHARE]
+    w = Window.partitionBy("station_id").orderBy("ts")
+    ranked = (typed.withColumn("_pos", F.row_number().over(w))
+              .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("station_id")))
+              .withColumn("subset", F.when(F.col("_pos") <= F.floor(F.col("_n") * TRAIN_SHARE), "train")
+                          .otherwise("test")))
+    bounds = prep.fit_minmax(ranked.filter(F.col("subset") == "train"), kept)
+    scaled = prep.apply_minmax(ranked, bounds, suffix="_s")
+    seg = segment_ids(scaled, ["station_id"], "ts").drop("_gap_s")
+    feats = [f"{m}_s" for m in kept]
+    windows = sequence_windows(seg.withColumn("_y", F.col(TARGET)), ["station_id"], "ts", "segment_id", feats, "_y",
+                               WINDOW)
+    tagged = windows.join(seg.select("station_id", "ts", "subset"), ["station_id", "ts"])
+    last_value = F.element_at(F.element_at(F.col("x"), -1), feats.index(f"{TARGET}_s") + 1)
+    lo, hi = bounds[TARGET]
+    out = tagged.select("station_id", "ts", "subset", F.col("y").alias("label"),
+                        array_to_vector(F.flatten("x")).alias("features"),
+                        (F.lit(lo) + last_value * F.lit(hi - lo)).alias("persistence"))
+    return out, kept
+
+
+def air_quality_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per station: test samples and errors of one global next-hour CO model."""
+    from pyspark.ml.regression import LinearRegression
+    run = new_run_dir(spark, "air_quality_forecast")
+    samples, _ = forecast_samples(ingest(read_table(spark, sf_dir, "air_quality")))
+    samples = write_and_reload(samples, f"{run}/samples")
+    if samples.filter(F.col("subset") == "train").isEmpty():
+        # no complete 24-hour window to learn from: no station has test errors
+        return spark.createDataFrame([], "station_id bigint, samples bigint, mae double, rmse double, r2 double")
+    model = LinearRegression(featuresCol="features", labelCol="label", regParam=1e-3, elasticNetParam=0.0).fit(
+        samples.filter(F.col("subset") == "train"))
+    model.write().save(f"{run}/model")
+    pred = model.transform(samples.filter(F.col("subset") == "test"))
+    e = F.col("prediction") - F.col("label")
+    per = pred.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("samples"), F.avg(F.abs(e)).alias("mae"), F.sqrt(F.avg(e * e)).alias("rmse"),
+        F.sum(e * e).alias("_sse"), (F.var_pop("label") * F.count(F.lit(1))).alias("_sst"))
+    return per.select("station_id", "samples", "mae", "rmse",
+                      F.when(F.col("_sst") > 0, 1 - F.col("_sse") / F.col("_sst")).alias("r2"))

@@ -36,3 +36,24 @@ def test_correlation_matrix_with_nulls_ties_and_constants(spark):
     assert math.isclose(got[("x", "y")]["spearman"], ranks["x"].corr(ranks["y"]), rel_tol=1e-9)
     assert got[("x", "c")]["pearson"] is None and got[("c", "c")]["spearman"] is None
     assert got[("y", "y")]["pearson"] == 1.0 and got[("y", "x")]["spearman"] == got[("x", "y")]["spearman"]
+
+
+def test_student_t_p_matches_known_values():
+    from fleetframe.functions.stats import student_t_two_sided_p
+    assert abs(student_t_two_sided_p(-0.996685, 4) - 0.375327) < 1e-6
+    assert abs(student_t_two_sided_p(2.0, 1) - (1 - 2 / math.pi * math.atan(2.0))) < 1e-12
+    assert student_t_two_sided_p(0.0, 7) == 1.0
+
+
+def test_paired_t_test_pairs_and_values(spark):
+    from fleetframe.plans.plant_models import paired_t_test
+    # made-up fold errors of three models
+    rows = [("a", k, v) for k, v in enumerate([1.0, 1.2, 0.9, 1.1, 1.0])]
+    rows += [("b", k, v) for k, v in enumerate([1.1, 1.25, 1.0, 1.05, 1.2])]
+    rows += [("c", k, 2.0) for k in range(5)]
+    folds = spark.createDataFrame(rows, "model string, fold int, rmse double")
+    got = {(r["model_a"], r["model_b"]): r for r in paired_t_test(folds).collect()}
+    assert set(got) == {("a", "b"), ("a", "c"), ("b", "c")}
+    d = np.array([1.0, 1.2, 0.9, 1.1, 1.0]) - np.array([1.1, 1.25, 1.0, 1.05, 1.2])
+    t = d.mean() / (d.std(ddof=1) / math.sqrt(5))
+    assert math.isclose(got[("a", "b")]["t"], t, rel_tol=1e-9) and got[("a", "b")]["n"] == 5
