@@ -52,13 +52,16 @@ def fit_arma(y: np.ndarray, p: int, q: int, long_ar: int | None = None):
 
 
 def forecast_arma(y: np.ndarray, order: tuple[int, int, int], steps: int) -> np.ndarray | None:
-    """Multi-step forecast from the end of ``y``; future innovations are 0."""
+    """Multi-step forecast from the end of ``y``; future innovations are 0.
+    A series too short for the lags is forecast by its (differenced) mean."""
     p, d, q = order
     y = np.asarray(y, dtype=float)
+    if len(y) <= d:
+        return None
     series = np.diff(y) if d == 1 else y
     fit = fit_arma(series, p, q)
     if fit is None:
-        return None
+        fit = (float(series.mean()), np.zeros(p), np.zeros(q), np.zeros_like(series))
     mean, ar, ma, resid = fit
     z = list(series - mean)
     e = list(resid)
