@@ -99,3 +99,46 @@ def opencv_hsv(r: Column, g: Column, b: Column) -> tuple[Column, Column, Column]
     h = F.shiftright(raw * hdiv + half, shift)
     h = F.when(h < 0, h + 180).otherwise(h)
     return h.cast("int"), s.cast("int"), v.cast("int")
+
+
+def reflect101(i: int, n: int) -> int:
+    """Index ``i`` mirrored into 0..n-1 without repeating the edge pixel."""
+    if n == 1:
+        return 0
+    while i < 0 or i >= n:
+        i = -i if i < 0 else 2 * (n - 1) - i
+    return i
+
+
+def gaussian_kernel(size: int, sigma: float | None = None) -> list[float]:
+    """Normalised 1-D Gaussian weights; a missing sigma follows the usual
+    0.3 * ((size - 1) / 2 - 1) + 0.8 rule."""
+    import math
+    sigma = sigma or 0.3 * ((size - 1) * 0.5 - 1) + 0.8
+    r = size // 2
+    w = [math.exp(-(d * d) / (2 * sigma * sigma)) for d in range(-r, r + 1)]
+    s = sum(w)
+    return [v / s for v in w]
+
+
+def convolve_wide(df: DataFrame, value: str, axis: str, kernel: list[float], length: int, out: str) -> DataFrame:
+    """1-D correlation along ``axis`` with any kernel width and mirrored borders.
+
+    A tap table (target, source, weight) of ``length * len(kernel)`` rows,
+    bounded by the image size, is broadcast; each pixel joins the taps it
+    feeds and the weighted values are summed per target pixel.  The sum is
+    grouped by image first, so it reuses the image partitioning.
+    """
+    spark = df.sparkSession
+    r = len(kernel) // 2
+    taps = {}
+    for t in range(length):
+        for d in range(-r, r + 1):
+            key = (t, reflect101(t + d, length))
+            taps[key] = taps.get(key, 0.0) + kernel[d + r]
+    tap_df = spark.createDataFrame([(s, t, w) for (t, s), w in taps.items()], "_src int, _dst int, _w double")
+    other = "y" if axis == "x" else "x"
+    joined = df.select(IMAGE, other, F.col(axis).alias("_src"), F.col(value).alias("_v")).join(
+        F.broadcast(tap_df), "_src")
+    summed = joined.groupBy(IMAGE, other, "_dst").agg(F.sum(F.col("_w") * F.col("_v")).alias(out))
+    return summed.select(IMAGE, other, F.col("_dst").alias(axis), out)

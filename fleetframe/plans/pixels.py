@@ -112,3 +112,53 @@ def edge_profile(pixels: DataFrame) -> DataFrame:
 
 def pixel_edge_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return edge_profile(load(spark, sf_dir))
+
+
+# ------------------------------------------------------------ defect scoring
+
+BLUR_SIZE = 15
+GOOD_TRAIN_SHARE = 0.8
+SCORE_QUANTILE = 0.95
+SEED = 42
+
+
+def defect_scores(pixels: DataFrame) -> DataFrame:
+    """Score each image by the maximum of its blurred per-pixel error against
+    the mean good training image.
+
+    Good images are split 80/20 by a seeded hash; the mean of the training
+    good images per pixel and channel is the reconstruction (the rank-0
+    linear model), so the model is one aggregate over pixels.  The
+    channel-mean squared error map is blurred with a 15 x 15 Gaussian and its
+    maximum is the image score.
+    """
+    from fleetframe.operators import prep
+    # the side of an image is a function of its id and label, so no join is needed
+    subset = F.when((F.col("label") == 0) & (prep.seeded_uniform(SEED, IMAGE) < GOOD_TRAIN_SHARE),
+                    F.lit("train")).otherwise(F.lit("test"))
+    px = pixels.withColumn("subset", subset)
+    split = px.groupBy(IMAGE).agg(F.first("label").alias("label"), F.first("subset").alias("subset"))
+    scaled = px.select(IMAGE, "y", "x", "subset", *[(F.col(c) / 255.0).alias(c) for c in ("r", "g", "b")])
+    mean = (scaled.filter(F.col("subset") == "train").groupBy("y", "x")
+            .agg(*[F.avg(c).alias(f"m_{c}") for c in ("r", "g", "b")]))
+    # the mean image is one row per pixel position: bounded by the resolution
+    err = scaled.join(F.broadcast(mean), ["y", "x"]).select(
+        IMAGE, "y", "x", (sum((F.col(c) - F.col(f"m_{c}")) ** 2 for c in ("r", "g", "b")) / 3).alias("e"))
+    width = pixels.agg(F.max("x").alias("w"), F.max("y").alias("h")).first()
+    k = images.gaussian_kernel(BLUR_SIZE)
+    blurred = images.convolve_wide(err, "e", "x", k, width["w"] + 1, "_bx")
+    blurred = images.convolve_wide(blurred, "_bx", "y", k, width["h"] + 1, "blur")
+    scores = blurred.groupBy(IMAGE).agg(F.max("blur").alias("score"))
+    return scores.join(split, IMAGE)
+
+
+def image_defect_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Image scores, the threshold (95th percentile of good training scores)
+    and the defective flag (score >= threshold)."""
+    from fleetframe.operators.ordered import exact_quantiles
+    scores = defect_scores(load(spark, sf_dir))
+    good = scores.filter(F.col("subset") == "train").withColumn("_g", F.lit(0))
+    threshold = exact_quantiles(good, ["_g"], "score", {"threshold": SCORE_QUANTILE}).select("threshold")
+    return (scores.crossJoin(threshold)  # a single threshold row
+            .select(IMAGE, "label", "subset", "score", "threshold",
+                    (F.col("score") >= F.col("threshold")).alias("defective")))
