@@ -29,33 +29,35 @@ def interpolate_short_gaps(df: DataFrame, keys: list[str], ts: str, limits: dict
     and it has a non-null value on both sides; longer, leading and trailing
     runs stay null.  ``count_col`` receives the number of cells filled in
     the row.
+
+    Every column's previous value and position come from one forward window
+    pass and its next value and position from one backward pass, so the
+    whole fill costs two sorted window operators over the series, whatever
+    the number of columns.
     """
     w = series_window(keys, ts)
     fwd = w.rowsBetween(Window.unboundedPreceding, 0)
     bwd = (Window.partitionBy(*[q(k) for k in keys]).orderBy(q(ts).desc())
            .rowsBetween(Window.unboundedPreceding, 0))
+    names = list(limits)
     out = df.withColumn("_pos", F.row_number().over(w))
-    filled = []
-    for name, limit in limits.items():
-        c = q(name)
-        pos_if = F.when(c.isNotNull(), F.col("_pos"))
-        prev_v, prev_p = F.last(c, True).over(fwd), F.last(pos_if, True).over(fwd)
-        next_v, next_p = F.last(c, True).over(bwd), F.last(pos_if, True).over(bwd)
-        out = (out.withColumn("_pv", prev_v).withColumn("_pp", prev_p)
-               .withColumn("_nv", next_v).withColumn("_np", next_p))
-        run = F.col("_np") - F.col("_pp") - 1
-        fill = c.isNull() & F.col("_pp").isNotNull() & F.col("_np").isNotNull() & (run <= limit)
-        value = F.col("_pv") + (F.col("_nv") - F.col("_pv")) * (F.col("_pos") - F.col("_pp")) / (F.col("_np") - F.col("_pp"))
-        flag = f"_f_{len(filled)}"
-        out = out.withColumn(flag, fill).withColumn(name, F.when(fill, value).otherwise(c))
-        filled.append(flag)
-        out = out.drop("_pv", "_pp", "_nv", "_np")
-    if count_col:
-        total = F.lit(0)
-        for flag in filled:
-            total = total + F.col(flag).cast("int")
-        out = out.withColumn(count_col, total)
-    return out.drop("_pos", *filled)
+
+    def pos_if(name: str) -> Column:
+        return F.when(q(name).isNotNull(), F.col("_pos"))
+
+    out = out.select("*", *[e for i, name in enumerate(names) for e in (
+        F.last(q(name), True).over(fwd).alias(f"_pv{i}"), F.last(pos_if(name), True).over(fwd).alias(f"_pp{i}"))])
+    out = out.select("*", *[e for i, name in enumerate(names) for e in (
+        F.last(q(name), True).over(bwd).alias(f"_nv{i}"), F.last(pos_if(name), True).over(bwd).alias(f"_np{i}"))])
+    fills, values = [], {}
+    for i, name in enumerate(names):
+        pv, pp, nv, np_ = (F.col(f"_{k}{i}") for k in ("pv", "pp", "nv", "np"))
+        fill = q(name).isNull() & pp.isNotNull() & np_.isNotNull() & ((np_ - pp - 1) <= limits[name])
+        value = pv + (nv - pv) * (F.col("_pos") - pp) / (np_ - pp)
+        values[name] = F.when(fill, value).otherwise(q(name)).alias(name)
+        fills.append(fill.cast("int"))
+    extra = [sum(fills[1:], fills[0]).alias(count_col)] if count_col and fills else []
+    return out.select(*[values.get(c, q(c)) for c in df.columns], *extra)
 
 
 def forward_fill(df: DataFrame, keys: list[str], ts: str, cols: list[str]) -> DataFrame:
