@@ -45,7 +45,7 @@ def test_shapley_values_of_a_linear_model(spark):
     rng = np.random.default_rng(5)
     t0 = dt.datetime(2023, 1, 1)
     # made-up rows: the target depends on a only, b is noise
-    rows = [(1, t0 + dt.timedelta(hours=i), float(a), float(b), 2.0 * a + 1.0)
+    rows = [(1, t0 + dt.timedelta(hours=i), float(a), float(b), float(2.0 * a + 1.0))
             for i, (a, b) in enumerate(rng.normal(0, 1, (40, 2)))]
     df = spark.createDataFrame(rows, "site_id long, ts timestamp_ntz, a double, b double, y double")
     model = Pipeline(stages=[VectorAssembler(inputCols=["a", "b"], outputCol="features"),
