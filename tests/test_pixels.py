@@ -93,3 +93,30 @@ def test_hsv_matches_numpy_on_table(spark, sf_dir):
         h, s, v = _hsv(imgs[image_id])
         mask = (((h <= 10) | ((h >= 170) & (h <= 179))) & (s >= 50) & (v >= 50)).astype(int)
         assert (mask[grp["y"], grp["x"]] == grp["raw"].to_numpy()).all()
+
+
+def test_wide_gaussian_blur_matches_numpy(spark):
+    from fleetframe.operators import images
+    rng = np.random.default_rng(11)
+    img = rng.random((9, 12))
+    # made-up single-channel image as (image_id, y, x, value) rows
+    rows = [(1, int(y), int(x), float(img[y, x])) for y in range(9) for x in range(12)]
+    df = spark.createDataFrame(rows, "image_id long, y int, x int, e double")
+    k = images.gaussian_kernel(7)
+    out = images.convolve_wide(df, "e", "x", k, 12, "bx")
+    out = images.convolve_wide(out, "bx", "y", k, 9, "b")
+    got = np.zeros_like(img)
+    for r in out.collect():
+        got[r["y"], r["x"]] = r["b"]
+    want = _correlate_float(img, np.outer(k, k))
+    assert np.allclose(got, want, atol=1e-12)
+
+
+def _correlate_float(img, kernel):
+    r = kernel.shape[0] // 2
+    pad = np.pad(img, r, mode="reflect")
+    out = np.zeros_like(img)
+    for dy in range(kernel.shape[0]):
+        for dx in range(kernel.shape[1]):
+            out += kernel[dy, dx] * pad[dy:dy + img.shape[0], dx:dx + img.shape[1]]
+    return out

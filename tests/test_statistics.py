@@ -57,3 +57,21 @@ def test_paired_t_test_pairs_and_values(spark):
     d = np.array([1.0, 1.2, 0.9, 1.1, 1.0]) - np.array([1.1, 1.25, 1.0, 1.05, 1.2])
     t = d.mean() / (d.std(ddof=1) / math.sqrt(5))
     assert math.isclose(got[("a", "b")]["t"], t, rel_tol=1e-9) and got[("a", "b")]["n"] == 5
+
+
+def test_setpoint_search_picks_the_least_objective(spark, sf_dir):
+    from fleetframe.plans import led
+    long = led.load_long(spark, sf_dir)
+    got = led.setpoint_search(long).orderBy("board_id", "temperature", "level").limit(40).toPandas()
+    models = {r["board_id"]: r["coef"] for r in led.board_power_models(long).collect()}
+
+    def power(coef, level, temp):
+        x = {"l": level / led.LEVEL_SCALE, "t": temp / led.TEMP_SCALE}
+        return sum(c * math.prod(x[f] for f in term) for c, term in zip(coef, led.TERMS))
+
+    for _, r in got.iterrows():
+        lo, hi = max(r["level"], r["estimate"] - led.SEARCH_WINDOW), min(255, r["estimate"] + led.SEARCH_WINDOW)
+        best = min(range(lo, max(lo, hi) + 1), key=lambda c: (
+            abs(r["target"] - power(models[r["board_id"]], c, r["temperature"])) + led.LEVEL_PENALTY * (c - r["level"]),
+            abs(r["target"] - power(models[r["board_id"]], c, r["temperature"])), c - r["level"]))
+        assert best == r["setpoint"]
