@@ -54,3 +54,13 @@ def test_media_catalogue_reads_split_and_class(spark):
             f.write(b"x" * 10)
     got = sorted((r["split"], r["class"], r["file"], r["bytes"]) for r in scan_media(spark, folder, "*.png").collect())
     assert got == [("test", "crack", "b.png", 10), ("test", "good", "c.png", 10), ("train", "good", "a.png", 10)]
+
+
+def test_korean_code_page_is_detected(spark):
+    folder = _folder(spark)
+    # a made-up regional export saved in the Korean code page
+    with open(os.path.join(folder, "regions.csv"), "wb") as f:
+        f.write("지역,면적\n청주,\"1,200\"\n".encode("cp949"))
+    df = read_delimited(spark, os.path.join(folder, "regions.csv"))
+    assert df.columns == ["지역", "면적"]
+    assert df.collect()[0]["면적"] == 1200.0
