@@ -24,8 +24,8 @@ def jobs_with_sql() -> list[str]:
 
 
 #: Modules that hold jobs, by data family.
-FAMILIES = ["generation", "plant", "telemetry", "process", "machine", "land_use", "traffic", "led",
-            "sound", "pixels", "air_quality", "models"]
+FAMILIES = ["generation", "generation_models", "plant", "plant_models", "telemetry", "process", "machine",
+            "machine_models", "land_use", "traffic", "led", "sound", "pixels", "air_quality"]
 
 
 def find_job(name: str):
