@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ def pieces(batch: pa.RecordBatch, text: str, max_bytes: int = 16 << 20) -> Itera
     """Slices of ``batch`` with about ``max_bytes`` of ``text`` each (one row at
     least), so that Python holds few long texts at a time."""
     start, held = 0, 0
-    sizes = pa.compute.binary_length(batch.column(text)).to_pylist()
+    sizes = pc.binary_length(batch.column(text)).to_pylist()
     for i, size in enumerate(sizes):
         if held and held + (size or 0) > max_bytes:
             yield batch.slice(start, i - start)
