@@ -35,6 +35,16 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def plain_words(text: Column) -> Column:
+    """Words without case or punctuation: runs of digits, A-Z in lower case and
+    characters beyond ASCII; none for a null text.
+
+    The Kelvin sign is set aside: it is the one character beyond ASCII whose
+    lower case is an ASCII letter alone."""
+    plain = F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit("\u212a"), F.lit("\u0137")))
+    return F.array_remove(F.split(plain, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
+
+
 def pieces(batch: pa.RecordBatch, text: str, max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of ``batch`` with about ``max_bytes`` of ``text`` each (one row at
     least), so that Python holds few long texts at a time."""
