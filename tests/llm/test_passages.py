@@ -35,7 +35,7 @@ def test_shared_passages_go_and_other_text_stays(spark):
             assert out[i]["text"] == text
         else:
             lost = len(text.split()) - len(out[i]["text"].split())
-            assert passages.MIN_WORDS <= lost <= 51
+            assert passages.MIN_WORDS <= lost <= 53  # the words beside two copies can be equal by chance
             assert out[i]["text"].startswith(own[i][0][:200]) and out[i]["text"].endswith(own[i][1][-200:])
 
 
