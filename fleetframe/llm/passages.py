@@ -5,8 +5,8 @@ further at words chosen by their hash, so that equal passages are cut alike wher
 they stand.  From every sentence on, the shortest run of at least two sentences and
 MIN_WORDS words is hashed.  A run found in several documents stays in the one with the
 smallest ``doc_id``, a run repeated within a document stays in its first place, and
-sentences covered by any other repeated run are removed.  With these lengths a shared
-passage of over 50 words holds at least one whole run.
+sentences covered by any other repeated run are removed.  The lengths are chosen so that
+a shared passage of over 50 words holds a whole run, with or without full stops.
 
 Skew: a run found everywhere is one row per task when counted, and the join that tells
 its documents splits hot keys.
@@ -30,16 +30,16 @@ from pyspark.sql import functions as F
 from fleetframe.llm.frames import pieces, spare_name, stored
 from fleetframe.session import read_table
 
-MAX_SENTENCE = 12
-MIN_WORDS = 24
+MAX_SENTENCE = 16
+CUT_WINDOW = 12
+MIN_WORDS = 20
 SENTENCE = re.compile(r"[^.!?\n]+(?:[.!?\n]+(?=\s|$)|[.!?]+|$|\n+)\s*|[.!?\n]+\s*")
 
 
 def _cut(words: list[bytes]) -> list[int]:
-    """Where to cut a long sentence: before the word with the smallest hash of every half-length window."""
-    width = MAX_SENTENCE // 2
+    """Where to cut a long sentence: before the word with the smallest hash of every CUT_WINDOW words."""
     hashes = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
-    least = np.lib.stride_tricks.sliding_window_view(hashes[::-1], width).argmin(axis=1)
+    least = np.lib.stride_tricks.sliding_window_view(hashes[::-1], CUT_WINDOW).argmin(axis=1)
     return sorted({len(words) - 1 - int(i) for i in np.arange(len(least)) + least} - {0})
 
 
