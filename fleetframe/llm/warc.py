@@ -94,9 +94,9 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, fi
     Payloads below ``min_revisit_bytes`` are written in full each time."""
     pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
     digest = F.sha1(F.col("html").cast("binary"))
-    firsts = (pages.select("page_id", digest.alias("digest"), F.octet_length("html").alias("bytes"))
+    firsts = stored(pages.select("page_id", digest.alias("digest"), F.octet_length("html").alias("bytes"))
               .where(F.col("bytes") >= min_revisit_bytes).groupBy("digest")
-              .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+              .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "warc-copies")
     marked = pages.withColumn("digest", digest).join(firsts, "digest", "left")
     first = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
     sharded, shards = _with_shard(marked.withColumn("first", first), F.octet_length("html"))
