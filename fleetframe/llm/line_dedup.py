@@ -35,7 +35,7 @@ BLANKS = " \t\n\x0b\x0c\r"
 
 #: Lines in a shard's index, and requests that one task answers, at most.
 SHARD_LINES = 250_000
-TASK_REQUESTS = 1_000_000
+TASK_REQUESTS = 500_000
 
 
 def line_hashes(lines: list[str], min_chars: int) -> list[bytes | None]:
@@ -71,7 +71,7 @@ def build_index(hashes: DataFrame) -> DataFrame:
         hashes.groupBy("high", "low")
         .agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .where("first < last").drop("last"), "line-counts")
-    shards = shared.count() // SHARD_LINES + 1
+    shards = max(shared.count() // SHARD_LINES, hashes.count() // TASK_REQUESTS) + 1
 
     def index(key: tuple, lines: pd.DataFrame) -> pd.DataFrame:
         high, low = lines["high"].to_numpy().view(np.uint64), lines["low"].to_numpy().view(np.uint64)
@@ -116,7 +116,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
 
     Columns of ``docs`` with those two names are replaced."""
     docs = docs.drop("n_lines", "n_dropped")
-    hashes = _hashes(docs.select(F.col("doc_id").cast("long"), "text"), min_chars)
+    hashes = stored(_hashes(docs.select(F.col("doc_id").cast("long"), "text"), min_chars), "line-hashes")
     drops = spare_name(docs, "drops")
     gone = (probe(hashes, build_index(hashes)).groupBy("doc_id").agg(F.collect_set("high").alias(drops)))
     names = [*docs.columns, drops]
