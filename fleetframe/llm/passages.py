@@ -12,7 +12,7 @@ Skew: a run found everywhere is one row per task when counted, and the join that
 its documents splits hot keys.
 
 Defined results: a null text has no sentences; rows that repeat a ``doc_id`` count as one
-document; rows without a ``doc_id`` lose only what they repeat themselves.
+document; rows without a ``doc_id`` stay whole.
 """
 
 from __future__ import annotations
@@ -77,13 +77,13 @@ def runs(found: list[tuple[str, list[bytes]]]) -> list[tuple[int, int, bytes]]:
 
 
 def _hashes(docs: DataFrame) -> DataFrame:
-    """A row (doc_id, high, low) for each document and distinct run."""
+    """A row (doc_id, high, low) for each document and run."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (p for b in batches for p in pieces(b, "text", 4 << 20)):
             found, counts = [], []
             for text in batch.column("text"):
-                own = {h for _, _, h in runs(sentences(text.as_py() or ""))}
+                own = [h for _, _, h in runs(sentences(text.as_py() or ""))]
                 found.extend(own)
                 counts.append(len(own))
             halves = np.frombuffer(b"".join(found), "<i8").reshape(-1, 2)
@@ -95,25 +95,23 @@ def _hashes(docs: DataFrame) -> DataFrame:
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` (integer ``doc_id``, ``text``, any other columns) without repeated
-    passages, and three more columns: ``n_sentences`` before, ``n_removed``, and
-    ``kept_in``, the documents that hold the removed passages.  Columns of ``docs``
-    with those names are replaced."""
+    passages, and three more columns: ``n_removed`` sentences, ``n_sentences`` before
+    (null without a repeated run), and ``kept_in``, the documents that hold the
+    removed passages.  Columns of ``docs`` with those names are replaced."""
     docs = docs.drop("n_sentences", "n_removed", "kept_in")
     hashes = stored(_hashes(docs.select(F.col("doc_id").cast("long"), "text")), "passages")
-    shared = (hashes.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where("first < last").drop("last"))
+    repeated = hashes.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     name = spare_name(docs, "gone")
-    gone = (hashes.join(shared, ["high", "low"]).where("doc_id > first").groupBy("doc_id")
-            .agg(F.collect_set(F.struct("high", "first")).alias(name)))
+    gone = hashes.join(repeated, ["high", "low"]).groupBy("doc_id").agg(F.collect_set(F.struct("high", "first")).alias(name))
     columns = docs.columns
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (p for b in batches for p in pieces(b, "text", 4 << 20)):
             texts, totals, removed, kept_in = [], [], [], []
-            for text, drop in zip(batch.column("text"), batch.column(name), strict=True):
-                text = text.as_py()
-                found = sentences(text or "")
-                elsewhere = {x["high"]: x["first"] for x in drop.as_py() or ()}
+            for doc_id, text, drop in zip(*(batch.column(c) for c in ("doc_id", "text", name)), strict=True):
+                doc_id, text, drop = doc_id.as_py(), text.as_py(), drop.as_py()
+                found = sentences(text) if drop else []
+                elsewhere = {x["high"]: x["first"] for x in drop or () if x["first"] != doc_id}
                 seen, covered, holders = set(), set(), set()
                 for start, end, digest in runs(found):
                     high = int.from_bytes(digest[:8], "little", signed=True)
@@ -122,7 +120,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
                         holders.add(elsewhere.get(high))
                     seen.add(digest)
                 texts.append("".join(p for i, (p, _) in enumerate(found) if i not in covered) if covered else text)
-                totals.append(len(found))
+                totals.append(len(found) if drop else None)
                 removed.append(len(covered))
                 kept_in.append(sorted(holders - {None}))
             yield pa.RecordBatch.from_pydict(
@@ -130,7 +128,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
                 | {"text": pa.array(texts, pa.string()), "n_sentences": pa.array(totals, pa.int64()),
                    "n_removed": pa.array(removed, pa.int64()), "kept_in": pa.array(kept_in, pa.list_(pa.int64()))})
 
-    schema = docs.withColumns({"n_sentences": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"),
+    schema = docs.withColumns({"n_sentences": F.lit(None).cast("long"), "n_removed": F.lit(0).cast("long"),
                                "kept_in": F.array().cast("array<long>")}).schema
     return docs.join(gone, "doc_id", "left").select(*columns, name).mapInArrow(apply, schema)
 
