@@ -8,8 +8,8 @@ an out-of-memory) when one key holds a large share of the table.
 The helpers here first count rows per group.  Groups above
 ``rows_per_bucket`` are *hot*: their ordering value is cut into value ranges
 by approximate quantiles, so each range is handled by its own task, and the
-per-range totals (a table of at most ``rows / rows_per_bucket`` entries, so
-its size is bounded by construction) are broadcast back as offsets.  Small
+per-range totals (at most ``rows / rows_per_bucket`` entries) are joined back
+as offsets.  Small
 groups keep a single range and pay only the one counting pass.
 """
 
@@ -22,14 +22,23 @@ from pyspark.sql import functions as F
 
 #: Rows a single ordered task may receive before its group is split.
 DEFAULT_ROWS_PER_BUCKET = 4_000_000
-#: Upper limit on the ranges one hot group is cut into.
-MAX_BUCKETS = 4096
 
 
 def _cols(names) -> list[Column]:
     return [F.col(n) for n in names]
 
 
+def range_key(df: DataFrame, column: str) -> Column:
+    """A number that never falls while ``column`` rises: the value itself, the
+    seconds of a time, or the first six bytes of a text."""
+    kind = df.schema[column].dataType.simpleString()
+    if kind == "string":
+        return F.conv(F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 6)), 12, "0"), 16, 10).cast("double")
+    if kind in ("date", "timestamp_ntz"):
+        return F.col(column).cast("timestamp").cast("double")
+    return F.col(column).cast("double")
+
+
 def assign_buckets(df: DataFrame, group_cols: list[str], order_col: str,
                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Add ``_bucket``: 0 for ordinary groups, a value-range index for hot ones.
@@ -41,16 +50,13 @@ def assign_buckets(df: DataFrame, group_cols: list[str], order_col: str,
     summary = hot.agg(F.count(F.lit(1)).alias("groups"), F.max("_n").alias("largest")).first()
     if not summary["groups"]:
         return df.withColumn("_bucket", F.lit(0))
-    buckets = min(MAX_BUCKETS, math.ceil(summary["largest"] / rows_per_bucket))
+    buckets = math.ceil(summary["largest"] / rows_per_bucket)
     probs = [i / buckets for i in range(1, buckets)]
-    # hot groups number at most rows / rows_per_bucket, so this side is small
-    hot_keys = F.broadcast(hot.select(*group_cols))
-    bounds = (df.join(hot_keys, group_cols, "left_semi")
-              .groupBy(*group_cols)
-              .agg(F.percentile_approx(F.col(order_col).cast("double"), probs, 10_000).alias("_bounds")))
-    value = F.col(order_col).cast("double")
+    value = range_key(df, order_col)
+    bounds = (df.join(hot.select(*group_cols), group_cols, "left_semi").groupBy(*group_cols)
+              .agg(F.percentile_approx(value, probs, max(10_000, 10 * buckets)).alias("_bounds")))
     bucket = F.size(F.filter(F.col("_bounds"), lambda b: b < value))
-    return (df.join(F.broadcast(bounds), group_cols, "left")
+    return (df.join(bounds, group_cols, "left")
             .withColumn("_bucket", F.coalesce(bucket, F.lit(0)))
             .drop("_bounds"))
 
@@ -60,8 +66,7 @@ def running_total(df: DataFrame, group_cols: list[str], order_cols: list[str], w
                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Cumulative sum of ``weight`` within each group, in ``order_cols`` order.
 
-    ``order_cols[0]`` must be numeric or a timestamp; it decides the ranges of
-    hot groups.  With ``inclusive=False`` the current row is left out.
+    ``order_cols[0]`` (a number, time or text) decides the ranges of hot groups.  With ``inclusive=False`` the current row is left out.
     """
     staged = assign_buckets(df.withColumn("_w", weight), group_cols, order_cols[0], rows_per_bucket)
     totals = staged.groupBy(*group_cols, "_bucket").agg(F.sum("_w").alias("_bt"))
@@ -72,8 +77,7 @@ def running_total(df: DataFrame, group_cols: list[str], order_cols: list[str], w
     upper = 0 if inclusive else -1
     inside = (Window.partitionBy(*group_cols, "_bucket").orderBy(*_cols(order_cols))
               .rowsBetween(Window.unboundedPreceding, upper))
-    # offsets exist only for hot groups: at most rows / rows_per_bucket entries
-    out = staged.join(F.broadcast(offsets), [*group_cols, "_bucket"], "left")
+    out = staged.join(offsets, [*group_cols, "_bucket"], "left")
     return (out.withColumn(out_col, F.coalesce(F.col("_off"), F.lit(0))
                            + F.coalesce(F.sum("_w").over(inside), F.lit(0)))
             .drop("_w", "_off", "_bucket"))
@@ -117,7 +121,7 @@ def previous_in_order(df: DataFrame, group_cols: list[str], order_cols: list[str
     """``lag(value_col)`` within each group, in ``order_cols`` order.
 
     Hot groups are cut into ordered ranges; the first row of each range reads
-    the last value of the range before it from a small broadcast table.
+    the last value of the range before it.
     """
     staged = assign_buckets(df, group_cols, order_cols[0], rows_per_bucket)
     order_struct = F.struct(*_cols(order_cols), F.col(value_col).alias("_v"))
@@ -126,7 +130,7 @@ def previous_in_order(df: DataFrame, group_cols: list[str], order_cols: list[str
     carry = (last_in_bucket.withColumn("_carry", F.lag("_last").over(prior).getField("_v"))
              .filter(F.col("_bucket") > 0).drop("_last"))
     inside = Window.partitionBy(*group_cols, "_bucket").orderBy(*_cols(order_cols))
-    out = staged.join(F.broadcast(carry), [*group_cols, "_bucket"], "left")
+    out = staged.join(carry, [*group_cols, "_bucket"], "left")
     first_row = F.row_number().over(inside) == 1
     return (out.withColumn(out_col, F.when(first_row, F.col("_carry"))
                            .otherwise(F.lag(value_col).over(inside)))

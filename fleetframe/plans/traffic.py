@@ -99,6 +99,12 @@ def classification_report(pred: DataFrame, classes: list[str], label: str = "lab
     return rows, counts
 
 
+def margin_probabilities(margins):
+    """Class probabilities from the margins of one boosted model per class."""
+    single = F.transform(margins, lambda m: 1 / (1 + F.exp(-2 * m)))
+    return F.transform(single, lambda p: p / F.aggregate(single, F.lit(0.0), lambda a, x: a + x))
+
+
 def traffic_classification(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Forest, one-vs-rest boosted trees and a small neural network on the
     flow features, combined by weighted soft vote; per-class report.  Writes
@@ -133,9 +139,7 @@ def traffic_classification(spark: SparkSession, sf_dir: str) -> DataFrame:
     with_boost = (boosted.transform(forest.transform(test))
                   .withColumnRenamed("rawPrediction", "r_boost").withColumnRenamed("prediction", "c_boost"))
     scored = mlp.transform(with_boost)
-    boost_raw = vector_to_array(F.col("r_boost"))
-    boost_sum = F.aggregate(boost_raw, F.lit(0.0), lambda a, x: a + x)
-    p_boost = F.transform(boost_raw, lambda x: F.when(boost_sum > 0, x / boost_sum).otherwise(F.lit(1.0 / k)))
+    p_boost = margin_probabilities(vector_to_array(F.col("r_boost")))
     pf, pm = vector_to_array(F.col("p_forest")), vector_to_array(F.col("p_mlp"))
     wf, wb, wm = VOTE_WEIGHTS
     vote = F.zip_with(F.zip_with(pf, p_boost, lambda a, b: a * wf + b * wb), pm, lambda a, c: a + c * wm)
