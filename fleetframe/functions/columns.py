@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column
@@ -50,3 +51,15 @@ def number_from_text(c: Column, decimal_comma: bool = False) -> Column:
     else:
         text = F.regexp_replace(text, "[,\\s]", "")
     return text.try_cast("double")
+
+
+def resolve_columns(available: list[str], wanted: dict[str, str]) -> dict[str, str]:
+    """The column of ``available`` for each wanted name: the name itself, else the only
+    column that its pattern matches.  A missing or ambiguous column is an error."""
+    found = {}
+    for name, pattern in wanted.items():
+        matches = [name] if name in available else [c for c in available if re.search(pattern, c, re.IGNORECASE)]
+        if len(matches) != 1:
+            raise ValueError(f"no single column for {name}: {matches or available}")
+        found[name] = matches[0]
+    return found

@@ -156,14 +156,13 @@ def machine_torque_density(spark: SparkSession, sf_dir: str) -> DataFrame:
 POINT_START = "2024-01-01 00:00:00"
 
 
-def to_points(rows: DataFrame) -> DataFrame:
+def to_points(rows: DataFrame, measurement: str = "machine", fields: list[str] = MEASUREMENTS + FLAGS) -> DataFrame:
     """Tagged measurement points, one per non-null field; time is the start
     instant plus (udi mod 10,000,000) minutes."""
     ts = F.timestamp_add("MINUTE", F.pmod(F.col("udi"), F.lit(10_000_000)),
                          F.to_timestamp(F.lit(POINT_START)))
-    fields = MEASUREMENTS + FLAGS
     long = rows.select(
-        F.lit("machine").alias("measurement"), "udi", ts.alias("ts"), "product_id", "type",
+        F.lit(measurement).alias("measurement"), "udi", ts.alias("ts"), "product_id", "type",
         F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("double").alias("value"))
                             for f in fields])).alias("_p"))
     return (long.select("measurement", "udi", "ts", "product_id", "type", "_p.field", "_p.value")

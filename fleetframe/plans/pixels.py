@@ -92,13 +92,18 @@ def pixel_color_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return color_coverage(load(spark, sf_dir))
 
 
-def edge_profile(pixels: DataFrame) -> DataFrame:
-    """Grey image, 5x5 Gaussian blur (rounded half up), absolute Sobel x and
-    y responses saturated at 255 and combined by bitwise OR; totals per image."""
-    g = pixels.select(IMAGE, "y", "x", images.grey(F.col("r"), F.col("g"), F.col("b")).cast("long").alias("grey"))
+def blurred_grey(pixels: DataFrame) -> DataFrame:
+    """``pixels`` with the grey image and its 5x5 Gaussian blur (rounded half up)."""
+    g = pixels.withColumn("grey", images.grey(F.col("r"), F.col("g"), F.col("b")).cast("long"))
     g = images.convolve_1d(g, "grey", "x", BINOMIAL, "_bx")
     g = images.convolve_1d(g, "_bx", "y", BINOMIAL, "_bxy")
-    g = g.withColumn("blur", F.floor((F.col("_bxy") + 128) / 256).cast("long")).drop("_bx", "_bxy")
+    return g.withColumn("blur", F.floor((F.col("_bxy") + 128) / 256).cast("long")).drop("_bx", "_bxy")
+
+
+def edge_profile(pixels: DataFrame) -> DataFrame:
+    """Absolute Sobel x and y responses of the blurred grey image, saturated at
+    255 and combined by bitwise OR; totals per image."""
+    g = blurred_grey(pixels.select(IMAGE, "y", "x", "r", "g", "b"))
     g = images.convolve_1d(g, "blur", "x", SOBEL_DIFF, "_dx")
     g = images.convolve_1d(g, "blur", "x", SOBEL_SMOOTH, "_sx")
     g = images.convolve_1d(g, "_dx", "y", SOBEL_SMOOTH, "gx")
@@ -162,3 +167,76 @@ def image_defect_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (scores.crossJoin(threshold)  # a single threshold row
             .select(IMAGE, "label", "subset", "score", "threshold",
                     (F.col("score") >= F.col("threshold")).alias("defective")))
+
+
+# ------------------------------------------------------------ classifier inputs
+
+BOX = [1, 1, 1]
+BEFORE = [1, 0, 0]
+NEIGHBOURS = [1, 0, 1]
+TENSOR_SIZE = 256
+
+
+def feature_table(pixels: DataFrame) -> DataFrame:
+    """YUV means and deviations and the summed responses of four edge filters, one row per image."""
+    g = blurred_grey(pixels)
+    for source, axis, kernel, out in (
+            ("blur", "x", SOBEL_DIFF, "_dx"), ("_dx", "y", BOX, "prewitt_x"),
+            ("blur", "x", BOX, "_box_x"), ("_box_x", "y", SOBEL_DIFF, "prewitt_y"), ("_box_x", "y", BOX, "_box"),
+            ("blur", "x", BEFORE, "left"), ("blur", "y", BEFORE, "up"), ("left", "y", BEFORE, "up_left"),
+            ("blur", "x", NEIGHBOURS, "_beside"), ("blur", "y", NEIGHBOURS, "_above_below")):
+        g = images.convolve_1d(g, source, axis, kernel, out)
+
+    def chroma(weight, channel):
+        value = F.floor(weight * (F.col(channel) - F.col("grey")) + 128 + 0.5)
+        return F.least(F.greatest(value, F.lit(0)), F.lit(255))
+
+    def response(c):
+        return F.least(F.abs(c), F.lit(255))
+
+    blur = F.col("blur")
+    colours = {"y": F.col("grey"), "u": chroma(0.492, "b"), "v": chroma(0.877, "r")}
+    edges = {"prewitt": response(F.col("prewitt_x")).bitwiseOR(response(F.col("prewitt_y"))),
+             "roberts": response(F.col("up_left") - blur).bitwiseOR(response(F.col("up") - F.col("left"))),
+             "laplace4": response(4 * blur - F.col("_beside") - F.col("_above_below")),
+             "laplace8": response(9 * blur - F.col("_box"))}
+    return g.groupBy(IMAGE).agg(
+        F.first("label").cast("int").alias("label"),
+        *[f(c).alias(f"{name}_{stat}") for name, c in colours.items()
+          for stat, f in (("mean", F.avg), ("std", F.stddev_pop))],
+        *[F.sum(c).cast("long").alias(f"{name}_sum") for name, c in edges.items()])
+
+
+def image_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return feature_table(load(spark, sf_dir))
+
+
+def training_tensors(pixels: DataFrame, size: int = TENSOR_SIZE) -> DataFrame:
+    """Images resized to ``size`` x ``size`` by linear interpolation between pixel
+    centres and scaled to 0..1, as channel x row x column.  A task holds one image
+    at a time."""
+    import numpy as np
+    import pandas as pd
+
+    def sources(length):
+        at = np.clip((np.arange(size) + 0.5) * length / size - 0.5, 0, length - 1)
+        low = np.floor(at).astype(int)
+        return low, np.minimum(low + 1, length - 1), at - low
+
+    def resize(px: pd.DataFrame) -> pd.DataFrame:
+        height, width = int(px["y"].max()) + 1, int(px["x"].max()) + 1
+        image = np.zeros((3, height, width))
+        image[:, px["y"], px["x"]] = px[["r", "g", "b"]].to_numpy(dtype=float).T
+        top, bottom, down = sources(height)
+        left, right, across = sources(width)
+        rows = image[:, top] * (1 - down)[:, None] + image[:, bottom] * down[:, None]
+        out = (rows[:, :, left] * (1 - across) + rows[:, :, right] * across) / 255
+        return pd.DataFrame({IMAGE: [px[IMAGE].iloc[0]], "label": [px["label"].iloc[0]], "height": [height],
+                             "width": [width], "tensor": [out.astype("float32").tolist()]})
+
+    return pixels.select(IMAGE, "label", "y", "x", "r", "g", "b").groupBy(IMAGE).applyInPandas(
+        resize, f"{IMAGE} bigint, label int, height int, width int, tensor array<array<array<float>>>")
+
+
+def image_training_tensors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return training_tensors(load(spark, sf_dir))

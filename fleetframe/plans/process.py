@@ -9,13 +9,13 @@ columns never widens a code-generated stage.  Only per-column summaries
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetframe.functions.columns import q
 from fleetframe.operators.ordered import exact_quantiles
 from fleetframe.operators.quality import approx_fences, box_stats, stack_columns
-from fleetframe.session import read_table
+from fleetframe.session import new_run_dir, read_table, write_and_reload
 
 ID = "run_id"
 META = ["run_id", "run_time", "pass_fail"]
@@ -121,3 +121,78 @@ def cleaning_effect(before: DataFrame, after: DataFrame) -> DataFrame:
 def process_cleaning_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
     raw = load(spark, sf_dir)
     return cleaning_effect(raw, screen(raw))
+
+
+# ------------------------------------------------------------ sensor screening and failure drivers
+
+SENSOR_PREFIX = "sensor_"
+DRIVERS_PER_TOOL = 10
+
+
+def readings(df: DataFrame) -> list[str]:
+    return [c for c in df.columns if c.startswith(SENSOR_PREFIX)]
+
+
+def screen_sensors(raw: DataFrame) -> tuple[DataFrame, list[tuple[str, int, int]]]:
+    """Runs and sensors that pass all checks, and (step, runs removed, sensors removed) of each step.
+
+    Sparse sensors go first, then runs with a missing reading, then runs with too many
+    readings outside the fences of the complete runs, and last the sensors that are constant
+    in the runs left.  The audit and the fences are bounded by the number of sensors.
+    """
+    sensors = readings(raw)
+    row = raw.agg(F.count(F.lit(1)).alias("n"),
+                  *[F.count(q(c)).alias(f"k{i}") for i, c in enumerate(sensors)]).first()
+    total = row["n"]
+    filled = [c for i, c in enumerate(sensors) if total and (total - row[f"k{i}"]) / total < MAX_NULL_RATIO]
+    complete = raw.drop(*[c for c in sensors if c not in filled]).dropna(subset=filled) if filled else raw.drop(*sensors)
+    quartiles = exact_quantiles(stack_columns(complete, filled), ["column"], "value",
+                                {"q1": 0.25, "q3": 0.75}).collect() if filled else []
+    outside = F.lit(0)
+    for r in quartiles:
+        reach = FENCE_K * (r["q3"] - r["q1"])
+        value = q(r["column"])
+        outside = outside + ((value < r["q1"] - reach) | (value > r["q3"] + reach)).cast("int")
+    valid = complete.filter(outside / F.lit(float(max(len(filled), 1))) < MAX_OUTLIER_RATIO)
+    left = valid.agg(F.count(F.lit(1)).alias("n"),
+                     *[(F.min(q(c)) < F.max(q(c))).alias(f"v{i}") for i, c in enumerate(filled)]).first()
+    varying = [c for i, c in enumerate(filled) if left[f"v{i}"]]
+    n_complete = complete.count()
+    audit = [("sparse sensors", 0, len(sensors) - len(filled)), ("incomplete runs", total - n_complete, 0),
+             ("outlying runs", n_complete - left["n"], 0), ("constant sensors", 0, len(filled) - len(varying))]
+    return valid.drop(*[c for c in filled if c not in varying]), audit
+
+
+def process_quality_screening(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The clean readings, one row per run and sensor; writes them with one
+    column per sensor, and what each step removed."""
+    run = new_run_dir(spark, "process_quality_screening")
+    clean, audit = screen_sensors(load(spark, sf_dir))
+    spark.createDataFrame(audit, "step string, runs_removed bigint, sensors_removed int").write.parquet(f"{run}/audit")
+    clean = write_and_reload(clean, f"{run}/clean")
+    if not readings(clean):
+        return spark.createDataFrame([], "run_id bigint, sensor string, value double, pass_fail int")
+    return stack_columns(clean, readings(clean), ["run_id", "pass_fail"]).select(
+        "run_id", F.col("column").alias("sensor"), "value", F.col("pass_fail").cast("int").alias("pass_fail"))
+
+
+def failure_drivers(raw: DataFrame, k: int = DRIVERS_PER_TOOL) -> DataFrame:
+    """Per tool, the ``k`` sensors whose mean differs most between failed and passed
+    runs, in sample deviations of the tool's readings."""
+    tool = F.upper(F.regexp_replace("tool", r"^\s+|\s+$", ""))
+    long = stack_columns(raw.withColumn("tool", tool).filter(F.col("tool") != ""), readings(raw), ["tool", "pass_fail"])
+    value, failed, passed = F.col("value"), F.col("pass_fail") == 1, F.col("pass_fail") == -1
+    stats = long.groupBy("tool", F.col("column").alias("sensor")).agg(
+        F.count_if(failed).alias("failed"), F.count_if(passed).alias("passed"),
+        F.avg(F.when(failed, value)).alias("mean_failed"), F.avg(F.when(passed, value)).alias("mean_passed"),
+        F.stddev_samp(value).alias("_sd"), (F.min(value) < F.max(value)).alias("_varies"))
+    ranked = (stats.filter("failed > 0 AND passed > 0 AND _varies")
+              .withColumn("effect", (F.col("mean_failed") - F.col("mean_passed")) / F.col("_sd")))
+    # a tool has one row per sensor here
+    order = Window.partitionBy("tool").orderBy(F.abs("effect").desc(), "sensor")
+    return (ranked.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+            .select("tool", "rank", "sensor", "failed", "passed", "mean_failed", "mean_passed", "effect"))
+
+
+def process_failure_drivers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return failure_drivers(load(spark, sf_dir))
