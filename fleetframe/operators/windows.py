@@ -127,10 +127,10 @@ def drop_tainted_periods(df: DataFrame, keys: list[str], period: Column, cols: l
 
 
 def sequence_windows(df: DataFrame, keys: list[str], ts: str, segment: str, features: list[str],
-                     target: str, length: int = 24) -> DataFrame:
+                     target: str, length: int = 24, keep: list[str] = ()) -> DataFrame:
     """Training windows: for each row t, ``x`` holds the feature rows
-    t-length..t-1 (oldest first) and ``y`` the target of row t.  Windows that
-    cross a segment break or hold a null are skipped.
+    t-length..t-1 (oldest first), ``y`` the target of row t and ``keep`` its
+    other columns.  Windows that cross a segment break or hold a null are skipped.
 
     The frame is ``rowsBetween(-length, -1)`` on the series window, so the
     rows of one series are sorted once; project to the needed columns first
@@ -140,9 +140,9 @@ def sequence_windows(df: DataFrame, keys: list[str], ts: str, segment: str, feat
     frame = w.rowsBetween(-length, -1)
     row = F.array(*[q(c).cast("double") for c in features])
     nulls = sum([q(c).isNull().cast("int") for c in features[1:]], q(features[0]).isNull().cast("int"))
-    slim = df.select(*[q(k) for k in keys], q(ts), q(segment), *[q(c) for c in dict.fromkeys(features + [target])])
+    slim = df.select(*[q(k) for k in keys], q(ts), q(segment), *[q(c) for c in dict.fromkeys([*features, target, *keep])])
     out = slim.select(
-        *[q(k) for k in keys], q(ts),
+        *[q(k) for k in keys], q(ts), *[q(c) for c in keep],
         F.collect_list(row).over(frame).alias("x"),
         q(target).cast("double").alias("y"),
         (F.lag(q(segment), length).over(w) == q(segment)).alias("_same"),
@@ -150,3 +150,8 @@ def sequence_windows(df: DataFrame, keys: list[str], ts: str, segment: str, feat
     return (out.filter(F.col("_same") & (F.col("_nulls") == 0) & F.col("y").isNotNull()
                        & (F.size("x") == length))
             .drop("_same", "_nulls"))
+
+
+def sequence_patches(x: Column, length: int, patch: int = 16, stride: int = 8) -> Column:
+    """Overlapping runs of ``patch`` rows, ``stride`` apart, of a window of ``length`` rows."""
+    return F.array(*[F.slice(x, start + 1, patch) for start in range(0, length - patch + 1, stride)])
