@@ -1,9 +1,9 @@
 """Find benchmark items in documents, by SimHash over windows of an item's size.
 
-Texts are compared as words without case and punctuation, in shingles of five.  Only a
-place where a document shares a shingle with an item can reach any similarity, so the
-shared shingles give the windows: as many words as the item has, placed so that the
-shared words coincide.  Window and item get a SimHash in which a shingle weighs as often
+Texts are compared as words without case and punctuation, in shingles of five.  A window
+has as many words as the item.  It can reach the similarity asked for only if it holds
+enough shingles of items of that size, in whatever order; every window that does is tried,
+so an item whose parts have changed places is found as well.  Window and item get a SimHash in which a shingle weighs as often
 as it occurs.  Fingerprints of windows and items of equal size are cut into blocks, one
 more than the radius has bits: within the radius at least one block is equal, so a join on
 blocks misses none.  The pairs within the radius are verified by the similarity of their
@@ -60,17 +60,38 @@ def similarity(a: Column, b: Column) -> Column:
     return let(both, lambda n: n / (F.size(a) + F.size(b) - n))
 
 
-def windows(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Places (doc_id, text_hash, start, words) of item-sized windows that share a shingle with an item of that size."""
-    index = items.select("words", F.posexplode("hashes").alias("at", "shingle")).distinct()
+def window_starts(at: Column, size: Column, length: Column, min_similarity: float) -> Column:
+    """Starts of all windows of ``size`` shingles that can be similar enough to an item of that size.
+
+    ``at`` has the sorted places of the item shingles in a text of ``length`` shingles.  With
+    c of them in a window of k shingles, the similarity is at most c / (k + size - c)."""
+    share = min_similarity / (1 + min_similarity)
+    need = F.ceil(2 * share * size - 1e-6).cast("int")
+    between = lambda low, high: F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
+
+    def up_to(x: Column, i: Column) -> Column:
+        """Starts after the place before ``x``, so that ``x`` is the first in the window."""
+        low = F.coalesce(F.get(at, i - 1) + 1, F.lit(0))
+        whole = F.greatest(low, F.coalesce(F.get(at, i + need - 1), length + size) - size + 1)
+        cut_off = F.greatest(low, length - size + 1, F.ceil(length + size - (F.size(at) - i) / share - 1e-6).cast("int"))
+        return F.concat(between(whole, F.least(x, length - size)), between(cut_off, x))
+
+    return F.flatten(F.transform(at, up_to))
+
+
+def windows(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """Places (doc_id, text_hash, start, words) of item-sized windows with enough shingles of items of that size."""
+    index = items.select("words", F.explode("hashes").alias("shingle")).distinct()
     size = index.count()
-    places = docs.select("doc_id", "text_hash", F.posexplode_outer("hashes").alias("pos", "shingle"))
+    places = docs.select("doc_id", "text_hash", F.size("hashes").alias("length"), F.posexplode_outer("hashes").alias("pos", "shingle"))
     found = None
     for block in range(size // BLOCK_SHINGLES + 1):
         part = index.where(F.pmod("shingle", F.lit(size // BLOCK_SHINGLES + 1)) == block)
-        some = places.join(F.broadcast(part), "shingle").select("doc_id", "text_hash", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start"), "words")
+        some = places.join(F.broadcast(part), "shingle").select("doc_id", "text_hash", "length", "words", "pos")
         found = some if found is None else found.union(some)
-    return found.distinct()
+    held = found.groupBy("doc_id", "text_hash", "length", "words").agg(F.sort_array(F.collect_set("pos")).alias("at"))
+    starts = let(F.col("at"), lambda at: window_starts(at, F.col("words") - SHINGLE + 1, F.col("length"), min_similarity))
+    return held.select("doc_id", "text_hash", F.explode(starts).alias("start"), "words")
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -81,7 +102,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MI
     items = benchmark.select("item_id", plain_words("text").alias("w")).select("item_id", F.size("w").alias("words"), shingles(F.col("w")).alias("hashes"))
     items = stored(items.where(F.size("hashes") > 0).withColumn("print", simhash(F.col("hashes"))).withColumn("blocks", blocks(F.col("print"))), "benchmark")
     hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), shingles(plain_words("text")).alias("hashes"))
-    places = stored(windows(hashed, items).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "words")).alias("places")), "windows")
+    places = stored(windows(hashed, items, min_similarity).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "words")).alias("places")), "windows")
 
     keys = places.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "places")
     texts = docs.withColumn("text_hash", F.xxhash64("text"))

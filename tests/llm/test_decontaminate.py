@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from fleetframe.llm import decontaminate
 from tests.llm.test_passages import prose
 
@@ -48,3 +50,27 @@ def test_matches_brute_force(spark, monkeypatch):
     assert {r["doc_id"] for r in decontaminate.drop_contaminated(*tables).collect()} == clean
     assert decontaminate.find_items(tables[0].where("false"), tables[1]).count() == 0
     assert decontaminate.find_items(tables[0], tables[1].where("false")).count() == 0
+
+
+def test_items_with_swapped_halves_match_brute_force(spark):
+    rng = random.Random(4)
+    items = [(i, prose(rng, 60 + i)) for i in range(20)]
+    docs = []
+    for i, item in items:
+        words = item.split()
+        docs.append((i, " ".join([prose(rng, 45), *words[30:], *words[:30], prose(rng, 45 * (i % 2))])))
+    want = expected(docs, items)
+    out = decontaminate.find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in out.collect()} == want == {(i, i) for i, _ in items}
+
+
+def test_every_window_with_enough_shared_shingles_is_tried(spark):
+    rng = random.Random(6)
+    rows = []
+    for _ in range(300):
+        length, size = rng.randint(1, 60), rng.randint(1, 30)
+        rows.append((sorted(rng.sample(range(length), rng.randint(int(length * 0.8), length))), size, length))
+    starts = decontaminate.window_starts(F.col("at"), F.col("size"), F.col("length"), 0.8)
+    for at, size, length, got in spark.createDataFrame(rows, "at array<int>, size int, length int").select("*", starts).collect():
+        held = lambda s: sum(s <= x < s + size for x in at)
+        assert got == [s for s in range(length) if 9 * held(s) >= 4 * (min(size, length - s) + size) and held(s)]
