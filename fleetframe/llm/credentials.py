@@ -5,7 +5,8 @@ long hexadecimal strings.  Weak kinds are too common to report alone: bare keys
 characters, user names and endpoints.  A weak part is reported if its complement lies
 within the same scope of characters: a bare key needs an identifier, a user name needs a
 secret, an endpoint needs both.  The parts are linked by an interval join: each part is
-put in the cells of its scope, and candidates come from equal document and cell.
+put in all cells it touches, its partners also in the cells of their scope, and candidates
+come from equal document and cell.
 
 Skew: only the found parts are joined, and a semi join stops at a part's first
 partner, so many parts in one document produce no pairs.
@@ -62,9 +63,9 @@ def near(parts: DataFrame, others: DataFrame, scope: int) -> DataFrame:
     """The ``parts`` (row, start, end, ...) with one of ``others`` in the same row at most ``scope`` characters away."""
     cells = F.sequence(F.floor((F.col("start") - scope) / scope), F.floor((F.col("end") + scope) / scope))
     there = others.select(F.col("row").alias("r"), F.col("start").alias("s"), F.col("end").alias("e"), F.explode(cells).alias("cell"))
-    here = parts.withColumn("own", F.floor(F.col("start") / scope))
+    here = parts.withColumn("own", F.explode(F.sequence(F.floor(F.col("start") / scope), F.floor(F.col("end") / scope))))
     return here.join(there, (F.col("row") == F.col("r")) & (F.col("own") == F.col("cell"))
-                     & (F.col("s") - F.col("end") <= scope) & (F.col("start") - F.col("e") <= scope), "left_semi").drop("own")
+                     & (F.col("s") - F.col("end") <= scope) & (F.col("start") - F.col("e") <= scope), "left_semi").drop("own").distinct()
 
 
 def find_credentials(docs: DataFrame, scope: int = SCOPE) -> DataFrame:

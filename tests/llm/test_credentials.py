@@ -1,6 +1,7 @@
 """All credentials here are made up for the tests."""
 
 import hashlib
+import random
 import re
 
 from fleetframe.llm import credentials
@@ -43,3 +44,19 @@ def test_weak_parts_need_their_complement_in_scope(spark):
     kinds = {r["doc_id"]: [credentials.KINDS[p["kind"]][0] for p in r["linked"]] for r in out.collect()}
     assert kinds == {1: [], 2: ["key"], 3: [], 4: [], 5: ["user", "endpoint"], 6: ["key", "user"]}
     assert credentials.find_credentials(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_parts_and_cell_borders_match_brute_force(spark):
+    rng = random.Random(3)
+    place = lambda: (a := rng.choice([rng.randrange(3000), 400 * rng.randrange(8) + rng.randint(-1, 1) + 1]), a + rng.choice([3, 40, 399, 400, 401, 900, 1500]))
+    parts = [(0, 0, 900), (1, 390, 450), (2, 0, 1500)] + [(r, *place()) for r in range(3, 300)]
+    others = [(0, 950, 970), (1, 840, 860), (2, 1200, 1240)] + [(r, *place()) for r in range(3, 300)]
+    frames = [spark.createDataFrame(x, "row long, start long, end long") for x in (parts, others)]
+    want = [p for p, o in zip(parts, others, strict=True) if o[1] - p[2] <= 400 and p[1] - o[2] <= 400]
+    assert sorted(map(tuple, credentials.near(*frames, 400).collect())) == want and 100 < len(want) < 290
+
+
+def test_long_address_is_linked_to_parts_behind_it(spark):
+    text = f"https://files.example.com/{'a-' * 440} login: anna password=abcdefgh1"
+    out = credentials.find_credentials(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [credentials.KINDS[p["kind"]][0] for p in out["linked"]] == ["endpoint", "user"]
