@@ -2,16 +2,17 @@
 
 Navigation bars, cookie notices and footers recur in many documents of a host.
 Lines are normalised (trimmed, lower case, digits as 0) and hashed; a line found
-in more than a share of the host's documents is boilerplate.  A document is
-rejected if too few words are left without its boilerplate, or if one of the
+in more than a share of the host's distinct documents is boilerplate and is removed.  A
+document is rejected if too few words are left without its boilerplate, or if one of the
 text rules fails: too few words, or too many words in repeated passages.
 
-Copies of one document are no boilerplate, however many there are.  So documents
-count as distinct only if they also differ in the rest of their lines: the
-smallest line hash beside the line in question stands for that rest.
+Copies of one document are no boilerplate, however many there are: documents with the
+same set of lines count as one.  Near copies differ in some line, so what they share does
+count as boilerplate.  If most documents with such a line have hardly anything else, one
+of them is spared, with its whole text, so that no article is lost with all its copies.
 
-Skew: lines are counted after one partial aggregation per host, line and rest, so
-a host with most documents or a line found everywhere is a few rows per task.
+Skew: lines are counted after a partial aggregation per host and line, so a host with
+most documents or a line found everywhere is a few rows per task.
 
 Defined results: a null text has no words and is rejected; a null host is a host of
 its own; repeated rows get the same verdict.
@@ -58,54 +59,75 @@ def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
     return let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(0)).cast("long")
 
 
+def line_hash(line: Column) -> Column:
+    """Equal for lines that differ only in case, digits and white space around them."""
+    return F.xxhash64(F.regexp_replace(F.lower(F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")), "[0-9]+", "0"))
+
+
+def without_lines(text: Column, hashes: Column) -> Column:
+    """``text`` without the lines whose hash is in ``hashes``."""
+    left = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(hashes, line_hash(line)))
+    return F.when(F.size(hashes) > 0, F.array_join(left, "\n")).otherwise(text)
+
+
 def measures(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs`` (``doc_id``, ``text``, ``host``): the text
-    measures, and for every line with a word its hash and number of words."""
+    """One row per row of ``docs`` (``doc_id``, ``text``, ``host``): the text, its
+    measures, for every line with a word its hash and number of words, and a hash of the set of lines."""
     text = F.coalesce("text", F.lit(""))
     full = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
-    normal = lambda line: F.regexp_replace(F.lower(F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")), "[0-9]+", "0")
     lines = lambda ls: F.transform(ls, lambda line: F.struct(
-        F.xxhash64(normal(line)).alias("line"), F.regexp_count(line, F.lit(WORD_PATTERN)).alias("words")))
+        line_hash(line).alias("line"), F.regexp_count(line, F.lit(WORD_PATTERN)).alias("words")))
     summary = let(words_of(text), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         repeated_words(w).alias("n_repeat_words")))
     found = let(full, lambda ls: F.struct(
         (F.size(ls) - F.size(F.array_distinct(ls))).cast("long").alias("n_dup_lines"), lines(ls).alias("lines")))
     symbols = F.length(text) - F.length(F.regexp_replace(text, "[#*$%&|<>]", ""))
-    return (docs.select("doc_id", "host", F.xxhash64("text").alias("text_hash"), summary.alias("s"), found.alias("f"),
+    return (docs.select("doc_id", "host", "text", F.xxhash64("text").alias("text_hash"), summary.alias("s"), found.alias("f"),
                         symbols.cast("long").alias("n_symbols"))
-            .select("doc_id", "host", "text_hash", "s.n_words", "s.word_chars", "n_symbols", "f.n_dup_lines",
-                    "s.n_repeat_words", "f.lines"))
+            .select("doc_id", "host", "text", "text_hash", "s.n_words", "s.word_chars", "n_symbols", "f.n_dup_lines",
+                    "s.n_repeat_words", "f.lines")
+            .withColumn("line_set", F.xxhash64(F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["line"]))))))
 
 
 def boilerplate(measured: DataFrame, max_share: float = MAX_SHARE, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Rows (host, line) of the lines that recur in too many documents of a host."""
-    own = F.array_distinct(F.transform("lines", lambda x: x["line"]))
-    least = F.array_min("own")
-    second = F.array_min(F.filter("own", lambda x: x != F.col("least")))
-    lines = (measured.select("host", own.alias("own")).withColumn("least", least).withColumn("second", second)
-             .select("host", "least", "second", F.explode("own").alias("line"))
-             .select("host", "line", F.when(F.col("line") == F.col("least"), F.col("second")).otherwise(F.col("least")).alias("rest")))
-    counted = lines.distinct().groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents)
+    """Rows (host, line) of the lines that recur in too many distinct documents of a host."""
+    lines = measured.select("host", "line_set", F.explode("lines").alias("x")).select("host", "line_set", "x.line").distinct()
+    counted = lines.groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents)
     hosts = measured.groupBy("host").agg(F.count("*").alias("of"))
     return (counted.join(hosts, counted["host"].eqNullSafe(hosts["host"])).where(F.col("documents") > max_share * F.col("of"))
             .select(counted["host"], "line"))
 
 
-def judge(docs: DataFrame, host: str = "source") -> DataFrame:
+def spared(judged: DataFrame) -> DataFrame:
+    """Rows (host, line_set): for each boilerplate line whose documents are mostly depleted, one that keeps it."""
+    lines = judged.where(~F.col("base_failed")).select("host", "line_set", "depleted", F.explode("boilerplate").alias("line")).distinct()
+    return (lines.groupBy("host", "line").agg(F.count("*").alias("n"), F.count_if("depleted").alias("n_depleted"),
+                                              F.min(F.when(F.col("depleted"), F.col("line_set"))).alias("line_set"))
+            .where(2 * F.col("n_depleted") > F.col("n")).select("host", "line_set").distinct())
+
+
+def judge(docs: DataFrame, host: str = "source", texts: bool = False) -> DataFrame:
     """A verdict for every row of ``docs`` (``doc_id``, ``text`` and the column
-    named by ``host``): text measures, ``n_boilerplate`` words, ``base_failed`` and
-    ``kept``.  ``text_hash`` tells apart rows that share a ``doc_id``."""
-    measured = stored(measures(docs.select("doc_id", "text", F.col(host).alias("host")))
-                      .withColumn("row", F.monotonically_increasing_id()), "quality")
-    common = boilerplate(measured)
-    lines = measured.select("row", F.col("host").alias("of"), F.explode("lines").alias("x")).select("row", "of", "x.*")
-    spent = (lines.join(common.withColumnRenamed("line", "common"), F.col("of").eqNullSafe(F.col("host")) & (F.col("line") == F.col("common")))
-             .groupBy("row").agg(F.sum("words").alias("n_boilerplate")))
+    named by ``host``): text measures, ``n_boilerplate`` words, ``base_failed``,
+    ``kept`` and ``removed``, the hashes of the lines to remove.  ``text_hash`` tells apart
+    rows that share a ``doc_id``.  With ``texts``, ``text`` is returned too, without those lines."""
+    measured = measures(docs.select("doc_id", "text", F.col(host).alias("host")))
+    measured = stored(measured if texts else measured.drop("text"), "quality")
+    common = stored(boilerplate(measured).groupBy(F.col("host").alias("of")).agg(F.collect_list("line").alias("common")), "boilerplate")
+    none = F.array().cast("array<long>")
+    found = F.coalesce(F.array_intersect(F.transform("lines", lambda x: x["line"]), "common"), none)
+    spent = F.aggregate(F.filter("lines", lambda x: F.array_contains("boilerplate", x["line"])), F.lit(0).cast("long"), lambda n, x: n + x["words"])
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    left = F.col("n_words") - F.col("n_boilerplate")
-    return (measured.drop("lines").join(spent, "row", "left").drop("row").fillna(0, ["n_boilerplate"])
-            .withColumn("base_failed", failed).withColumn("kept", ~failed & (left >= MIN_LEFT * F.col("n_words"))))
+    judged = (measured.join(common, F.col("host").eqNullSafe(F.col("of")), "left").withColumn("boilerplate", found)
+              .withColumn("n_boilerplate", spent).withColumn("base_failed", failed)
+              .withColumn("depleted", F.col("n_words") - F.col("n_boilerplate") < MIN_LEFT * F.col("n_words")).drop("of", "common", "lines"))
+    whole = stored(spared(judged), "spared").select(F.col("host").alias("of"), F.col("line_set").alias("whole"))
+    out = (judged.join(whole, F.col("host").eqNullSafe(F.col("of")) & (F.col("line_set") == F.col("whole")), "left")
+           .withColumn("kept", ~F.col("base_failed") & (~F.col("depleted") | F.col("whole").isNotNull()))
+           .withColumn("removed", F.when(F.col("whole").isNull(), F.col("boilerplate")).otherwise(none))
+           .drop("of", "whole", "line_set", "boilerplate", "depleted"))
+    return out.withColumn("text", without_lines(F.col("text"), F.col("removed"))) if texts else out
 
 
 def drop_poor_documents(docs: DataFrame, host: str = "source") -> DataFrame:

@@ -43,3 +43,21 @@ def test_boilerplate_depletes_but_copies_do_not(spark):
     assert sorted(i for i, ok in kept.items() if not ok) == [*range(10), 500]
     assert sorted(r["doc_id"] for r in quality.drop_poor_documents(docs).collect()) == sorted(i for i, ok in kept.items() if ok)
     assert quality.judge(docs.where("false")).count() == 0
+
+
+def test_pages_with_many_shared_lines_are_depleted(spark):
+    """Made-up host: pages of 20 equal menu lines and one own line; one page is spared, as nothing else holds the menu."""
+    rng = random.Random(6)
+    menu = "\n".join(words(rng, 3) for _ in range(20))
+    rows = [(i, f"{menu}\n{words(rng, 5)}", "en", "h", 1) for i in range(200)]
+    out = quality.judge(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(r["n_boilerplate"] == 60 for r in out) and sum(r["kept"] for r in out) == 1
+
+
+def test_one_near_copy_is_spared_with_its_text(spark):
+    """Made-up host: 50 near copies of an article, each with another last line, among 50 other pages."""
+    rng = random.Random(7)
+    article = "\n".join(words(rng, 30) for _ in range(6))
+    rows = [(i, f"{article}\n{words(rng, 4)}", "en", "h", 1) for i in range(50)] + [(100 + i, words(rng, 60), "en", "h", 1) for i in range(50)]
+    left = {r["doc_id"]: r["text"] for r in quality.drop_poor_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert len(left) == 51 and [t for i, t in left.items() if i < 100] == [t for i, t, *_ in rows if i in left and i < 100]
