@@ -94,7 +94,7 @@ def boilerplate(measured: DataFrame, max_share: float = MAX_SHARE, min_documents
     """Rows (host, line) of the lines that recur in too many distinct documents of a host."""
     lines = measured.select("host", "line_set", F.explode("lines").alias("x")).select("host", "line_set", "x.line").distinct()
     counted = lines.groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents)
-    hosts = measured.groupBy("host").agg(F.count("*").alias("of"))
+    hosts = measured.select("host", "line_set").distinct().groupBy("host").agg(F.count("*").alias("of"))
     return (counted.join(hosts, counted["host"].eqNullSafe(hosts["host"])).where(F.col("documents") > max_share * F.col("of"))
             .select(counted["host"], "line"))
 

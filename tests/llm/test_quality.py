@@ -61,3 +61,13 @@ def test_one_near_copy_is_spared_with_its_text(spark):
     rows = [(i, f"{article}\n{words(rng, 4)}", "en", "h", 1) for i in range(50)] + [(100 + i, words(rng, 60), "en", "h", 1) for i in range(50)]
     left = {r["doc_id"]: r["text"] for r in quality.drop_poor_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert len(left) == 51 and [t for i, t in left.items() if i < 100] == [t for i, t, *_ in rows if i in left and i < 100]
+
+
+def test_copies_do_not_hide_boilerplate(spark):
+    """Made-up host: 600 copies of an article and 400 other pages, 90 of them under a banner."""
+    rng = random.Random(8)
+    banner, article = words(rng, 10), words(rng, 60)
+    rows = [(i, article, "en", "h", 1) for i in range(600)]
+    rows += [(1000 + i, (banner + "\n") * (i < 90) + words(rng, 40), "en", "h", 1) for i in range(400)]
+    out = quality.judge(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"] for r in out if r["n_boilerplate"]} == set(range(1000, 1090))
