@@ -16,7 +16,7 @@ from fleetframe.session import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the text rules and are more than the boilerplate of their source."""
+    """Documents that pass the text rules and are more than the boilerplate of their source, without that boilerplate."""
     return quality.drop_poor_documents(docs)
 
 

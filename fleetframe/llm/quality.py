@@ -131,14 +131,18 @@ def judge(docs: DataFrame, host: str = "source", texts: bool = False) -> DataFra
 
 
 def drop_poor_documents(docs: DataFrame, host: str = "source") -> DataFrame:
-    """``docs`` without the rejected documents; the texts of the others stay as they are."""
-    poor = judge(docs, host).where(~F.col("kept")).select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
-    return docs.join(poor, docs["doc_id"].eqNullSafe(poor["id"]) & (F.xxhash64(docs["text"]) == poor["hash"]), "left_anti")
+    """``docs`` without the rejected documents, the others without their boilerplate lines."""
+    changed = judge(docs, host).where(~F.col("kept") | (F.size("removed") > 0)).select(
+        F.struct(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), F.col("host").alias("of"), "kept", F.array_sort("removed").alias("removed")).alias("c"))
+    changed = stored(changed.distinct(), "quality").select("c", "c.id", "c.hash", "c.of")
+    met = docs.join(changed, docs["doc_id"].eqNullSafe(changed["id"]) & (F.xxhash64(docs["text"]) == changed["hash"]) & docs[host].eqNullSafe(changed["of"]), "left")
+    text = F.when(changed["c"].isNull(), docs["text"]).otherwise(without_lines(docs["text"], changed["c"]["removed"]))
+    return met.where(changed["c"].isNull() | changed["c"]["kept"]).select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by its length, its repeated passages and the
-    boilerplate of its source."""
+    boilerplate of its source, and return its text without that boilerplate."""
     docs = read_table(spark, folder, "documents")
-    return judge(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                              "base_failed", "kept", "n_boilerplate")
+    return judge(docs, texts=True).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                          "base_failed", "kept", "n_boilerplate", F.col("text").alias("clean_text"))

@@ -71,3 +71,15 @@ def test_copies_do_not_hide_boilerplate(spark):
     rows += [(1000 + i, (banner + "\n") * (i < 90) + words(rng, 40), "en", "h", 1) for i in range(400)]
     out = quality.judge(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r["doc_id"] for r in out if r["n_boilerplate"]} == set(range(1000, 1090))
+
+
+def test_boilerplate_lines_are_removed(spark, tmp_path):
+    """Made-up host: pages with short menu lines and a page number."""
+    rng = random.Random(9)
+    own = {i: words(rng, 40) for i in range(60)}
+    rows = [(i, f"Home\n{t}\n\n Page {i} of 60", "en", None, 1) for i, t in own.items()]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    want = {i: f"{t}\n" for i, t in own.items()}
+    assert {r["doc_id"]: r["clean_text"] for r in quality.document_quality(spark, str(tmp_path)).collect()} == want
+    docs = quality.drop_poor_documents(spark.createDataFrame(rows, SCHEMA))
+    assert {r["doc_id"]: r["text"] for r in docs.collect()} == want and docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
