@@ -2,8 +2,9 @@
 
 A text is cut into sentences, and sentences of more than MAX_SENTENCE words are cut
 further at words chosen by their hash, so that equal passages are cut alike wherever
-they stand.  From every sentence on, the shortest run of at least two sentences and
-MIN_WORDS words is hashed.  A run found in several documents stays in the one with the
+they stand.  The shortest runs of at least two sentences and MIN_WORDS words are hashed,
+one from every sentence on and one up to every sentence, so that a repeated passage is
+covered from its first sentence to its last.  A run found in several documents stays in the one with the
 smallest ``doc_id``, a run repeated within a document stays in its first place, and
 sentences covered by any other repeated run are removed.  The lengths are chosen so that
 a shared passage of over 50 words holds a whole run, with or without full stops.
@@ -60,18 +61,23 @@ def sentences(text: str) -> list[tuple[str, list[bytes]]]:
 
 
 def runs(found: list[tuple[str, list[bytes]]]) -> list[tuple[int, int, bytes]]:
-    """(first sentence, end, 128-bit hash) of the run from every sentence with words on."""
+    """(first sentence, end, 128-bit hash) of the shortest run from every sentence with words on, and of the shortest up to it."""
     full = [i for i, (_, words) in enumerate(found) if words]
     sizes = [len(found[i][1]) for i in full]
     lines = [b" ".join(found[i][1]) for i in full]
+    run = lambda k, end: (full[k], full[end - 1] + 1, xxhash.xxh3_128_digest(b" ".join(lines[k:end])))
     out, end, held = [], 0, 0
-    for k, i in enumerate(full):
+    for k in range(len(full)):
+        before = end
         while end < len(full) and (held < MIN_WORDS or end - k < 2):
             held += sizes[end]
             end += 1
-        if held < MIN_WORDS or end - k < 2:
+        enough = held >= MIN_WORDS and end - k >= 2
+        if out:  # up to the sentences that this run passes over, the shortest run starts one sentence earlier
+            out += [run(k - 1, e) for e in range(before + 1, end if enough else len(full) + 1)]
+        if not enough:
             break
-        out.append((i, full[end - 1] + 1, xxhash.xxh3_128_digest(b" ".join(lines[k:end]))))
+        out.append(run(k, end))
         held -= sizes[k]
     return out
 

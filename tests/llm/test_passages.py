@@ -45,3 +45,13 @@ def test_odd_rows(spark, odd_dir):
     assert len(out) == docs.count() and all(r["n_removed"] == 0 for r in out if r["text"] is None)
     assert passages.drop_repeated_passages(docs.where("false")).count() == 0
     assert passages.repeated_passages(spark, odd_dir).count() > 0
+
+
+def test_exact_copies_lose_all_their_sentences(spark):
+    rng = random.Random(8)
+    rows = []
+    for i, sizes in enumerate([(10, 15, 15, 5, 6), (12, 8, 11), (11, 5, 11), *([rng.randint(1, 16) for _ in range(rng.randint(20, 40))] for _ in range(40))]):
+        text = " ".join(prose(rng, n, dots=False) + "." for n in sizes)
+        rows += [(2 * i, text), (2 * i + 1, text)]
+    for r in passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        assert r["text"] == ("" if r["doc_id"] % 2 else dict(rows)[r["doc_id"]])
