@@ -197,13 +197,13 @@ def sanitize(docs: DataFrame) -> DataFrame:
     found = find_personal_data(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id", "digest"])
     key, name = spare_name(docs, "digest_of_text"), spare_name(docs, "found_spans")
     found = found.select(F.col("doc_id").alias(f"{name}_id"), F.col("digest").alias(f"{name}_of"), F.col("spans").alias(name))
-    rows = docs.withColumn(key, F.xxhash64("text"))
-    rows = rows.join(found, F.col("doc_id").cast("long").eqNullSafe(F.col(f"{name}_id")) & (F.col(key) == F.col(f"{name}_of")), "left").select(*docs.columns, name)
+    columns, rows = docs.columns, docs.withColumn(key, F.xxhash64("text"))
+    rows = rows.join(found, F.col("doc_id").cast("long").eqNullSafe(F.col(f"{name}_id")) & (F.col(key) == F.col(f"{name}_of")), "left").select(*columns, name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (p for b in batches for p in pieces(b, "text", 8 << 20)):
             texts = [_mask(t, s) if s else t for t, s in zip(batch.column("text").to_pylist(), batch.column(name).to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in docs.columns} | {"text": pa.array(texts, pa.string())})
+            yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in columns} | {"text": pa.array(texts, pa.string())})
 
     return rows.mapInArrow(run, docs.schema)
 
