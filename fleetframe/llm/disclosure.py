@@ -155,10 +155,10 @@ def telling_terms(found: DataFrame) -> DataFrame:
              .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts")).where(F.col("contexts") >= CONTEXTS))
     entities = around.where("term is null").groupBy("entity").agg(F.sum("n").alias("with_entity"))
     terms = found.where("spans is null and entity is null").groupBy("term").agg(F.sum("n").alias("with_term"))
-    total = found.where("spans is not null").agg(F.count("*").alias("total"))
-    told = F.log2(F.col("together") * F.col("total") / (F.col("with_term") * F.col("with_entity")))
-    return (pairs.join(entities, "entity").join(terms, "term").join(F.broadcast(total))  # one row
-            .select("entity", "term", F.try_divide(told, F.log2(F.col("total") / F.col("with_entity"))).alias("share")).where(F.col("share") >= DISCLOSURE))
+    total = found.where("spans is not null").count()
+    told = F.log2(F.col("together") * total / (F.col("with_term") * F.col("with_entity")))
+    return (pairs.join(entities, "entity").join(terms, "term")
+            .select("entity", "term", F.try_divide(told, F.log2(total / F.col("with_entity"))).alias("share")).where(F.col("share") >= DISCLOSURE))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def test_telling_words_are_marked_and_masked(spark):
 def test_shares_match_brute_force(spark, monkeypatch):
     """Every pair of entity and word, by counting documents in memory."""
     import math
-    monkeypatch.setattr(disclosure, "DISCLOSURE", 0.3)
+    monkeypatch.setattr(disclosure, "DISCLOSURE", 0.1)
     monkeypatch.setattr(disclosure, "COUNTED", 50)
     rng = random.Random(9)
     names = [f"p{i}@mail.example.com" for i in range(8)]
@@ -89,7 +89,7 @@ def test_shares_match_brute_force(spark, monkeypatch):
             if len({frozenset(a) for a in around if term in a}) >= 3:
                 n, with_term = sum(term in a for a in around), sum(term in map(strip, ws) for ws in split)
                 share = math.log2(n * len(rows) / (with_term * len(around))) / math.log2(len(rows) / len(around))
-                if share >= 0.3:
+                if share >= 0.1:
                     want[f"email:{e}", term] = round(share, 6)
     found = disclosure.stored(disclosure._read(spark.createDataFrame([*rows], "doc_id long, text string")), "test")
     assert {(r["entity"], r["term"]): round(r["share"], 6) for r in disclosure.telling_terms(found).collect()} == want and len(want) > 8
