@@ -45,6 +45,45 @@ def test_mixture_beats_word_counts_on_held_out_texts(spark):
     assert language_model.score_texts(docs.where("false")).count() == 0
 
 
+def test_scores_match_the_mixture_in_memory(spark):
+    """Weights fitted on the tuning texts word by word, with the counts of all others."""
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"w{min(int(rng.expovariate(0.08)), 90)}" for _ in range(80)), i % 7 == 2) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    tuning = {r[0] for r in docs.where(f"not held_out and pmod(xxhash64(text), {language_model.TUNING}) = 0").collect()}
+    tokens = {i: [*t.encode().split(), b"\n"] for i, t, _ in rows}
+    pairs = {i: list(zip([b"\n", *own], own, strict=False)) for i, own in tokens.items()}
+
+    def shares(ids):
+        words, both = Counter(w for i in ids for w in tokens[i]), Counter(p for i in ids for p in pairs[i])
+        total = sum(words.values())
+        return lambda a, b: (math.frexp(words[a])[1], np.array([1 / (len(words) + 1), words[b] / total, both[a, b] / max(words[a], 1)]))
+
+    train = {i for i, _, held in rows if not held}
+    cells = {}
+    rest = shares(train - tuning)
+    for pair in (p for i in tuning for p in pairs[i]):
+        context, s = rest(*pair)
+        cells.setdefault(context, []).append(s)
+
+    def fit(own):
+        own, weights = np.array(own), np.full(3, 1 / 3)
+        for _ in range(200):
+            part = own * weights
+            weights = (part / part.sum(axis=1, keepdims=True)).mean(axis=0)
+        return weights
+
+    weights, whole = {c: fit(own) for c, own in cells.items()}, shares(train)
+    everything = fit([s for own in cells.values() for s in own])
+    for r in language_model.score_texts(docs).collect():
+        want = sum(math.log10(weights.get(c, everything) @ s) for c, s in (whole(*p) for p in pairs[r["doc_id"]]))
+        assert abs(r["score"] / want - 1) < 0.01
+
+    other = docs.selectExpr("doc_id", "if(held_out, 'w1 w1 w1 other words', text) as text", "held_out")
+    score = lambda df: {r["doc_id"]: round(r["score"], 6) for r in language_model.score_texts(df).where("not held_out").collect()}
+    assert score(docs) == score(other)
+
+
 def test_weights_match_the_mixture_that_made_the_counts():
     rng = np.random.default_rng(1)
     import pandas as pd
