@@ -46,6 +46,7 @@ def root_from_proof(leaf: Column, proof: Column) -> Column:
 
 def _numbered(leaves: DataFrame, *order: str) -> DataFrame:
     """``leaves`` stored with their ``number`` from 0 within ``tree`` and the ``size`` of the tree."""
+    leaves = stored(leaves, "leaves")  # as the ranges are found by a pass of its own
     ranged = leaves.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
     rows = stored(ranged.withColumn("row", F.monotonically_increasing_id()), "leaves")  # the high bits name the range, the low ones count its rows
     rows = rows.withColumn("range", F.shiftright("row", 33))

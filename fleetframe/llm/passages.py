@@ -9,8 +9,8 @@ smallest ``doc_id``, a run repeated within a document stays in its first place,
 sentences covered by any other repeated run are removed.  The lengths are chosen so that
 a shared passage of over 50 words holds a whole run, with or without full stops.
 
-Skew: a run found everywhere is one row per task when counted, and the join that tells
-its documents splits hot keys.
+Runs are shuffled once.  A run found everywhere is one row for each batch of documents, which
+lists those that hold it.
 
 Defined results: a null text has no sentences; rows that repeat a ``doc_id`` count as one
 document; rows without a ``doc_id`` lose only what they repeat themselves.
@@ -25,10 +25,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetframe.llm.frames import pieces, spare_name, stored
+from fleetframe.llm.frames import pieces, spare_name
 from fleetframe.session import read_table
 
 MAX_SENTENCE = 16
@@ -83,20 +83,24 @@ def runs(found: list[tuple[str, list[bytes]]]) -> list[tuple[int, int, bytes]]:
 
 
 def _hashes(docs: DataFrame) -> DataFrame:
-    """A row (doc_id, high, low) for each document and distinct run."""
+    """A row (high, low, least, others) for each distinct run of a batch of documents, with the smallest ``doc_id`` and the others that hold it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (p for b in batches for p in pieces(b, "text", 4 << 20)):
+        for batch in (p for b in batches for p in pieces(b, "text", 8 << 20)):
             found, counts = [], []
             for text in batch.column("text"):
                 own = {h for _, _, h in runs(sentences(text.as_py() or ""))}
                 found.extend(own)
                 counts.append(len(own))
-            halves = np.frombuffer(b"".join(found), "<i8").reshape(-1, 2)
-            ids = batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(counts)), counts)))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(halves[:, 0]), pa.array(halves[:, 1])], names=["doc_id", "high", "low"])
+            high, low = np.frombuffer(b"".join(found), "<i8").reshape(-1, 2).T
+            ids = np.repeat(batch.column("doc_id").to_numpy(), counts)
+            order = np.lexsort((ids, low, high))
+            high, low, ids = high[order], low[order], ids[order]
+            new = np.concatenate([[True], (high[1:] != high[:-1]) | (low[1:] != low[:-1])])[:len(high)]
+            others = pa.ListArray.from_arrays(np.append(np.cumsum(~new)[new], (~new).sum()).astype(np.int32), ids[~new])
+            yield pa.RecordBatch.from_arrays([pa.array(high[new]), pa.array(low[new]), pa.array(ids[new]), others], names=["high", "low", "least", "others"])
 
-    return docs.where("doc_id is not null").mapInArrow(run, "doc_id long, high long, low long")
+    return docs.where("doc_id is not null").mapInArrow(run, "high long, low long, least long, others array<long>")
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -105,12 +109,11 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     ``kept_in``, the documents that hold the removed passages.  Columns of ``docs``
     with those names are replaced."""
     docs = docs.drop("n_sentences", "n_removed", "kept_in")
-    hashes = stored(_hashes(docs.select(F.col("doc_id").cast("long"), "text")), "passages")
-    shared = (hashes.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where("first < last").drop("last"))
     name = spare_name(docs, "gone")
-    gone = (hashes.join(shared, ["high", "low"]).where("doc_id > first").groupBy("doc_id")
-            .agg(F.collect_set(F.struct("high", "first")).alias(name)))
+    first = F.min("least").over(Window.partitionBy("high", "low"))
+    later = F.explode(F.filter(F.concat(F.array("least"), "others"), lambda doc_id: doc_id > F.col("first")))
+    gone = (_hashes(docs.select(F.col("doc_id").cast("long"), "text")).withColumn("first", first).select("high", "first", later.alias("doc_id"))
+            .groupBy("doc_id").agg(F.collect_set(F.struct("high", "first")).alias(name)))
     columns = docs.columns
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,3 +55,33 @@ def test_exact_copies_lose_all_their_sentences(spark):
         rows += [(2 * i, text), (2 * i + 1, text)]
     for r in passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
         assert r["text"] == ("" if r["doc_id"] % 2 else dict(rows)[r["doc_id"]])
+
+
+def slow_runs(found):
+    """Every run of two sentences and MIN_WORDS words or more that none of the same start, or of the same end, is shorter than."""
+    full = [i for i, (_, words) in enumerate(found) if words]
+    enough = [(a, b) for a in range(len(full)) for b in range(a + 2, len(full) + 1) if sum(len(found[i][1]) for i in full[a:b]) >= passages.MIN_WORDS]
+    shortest = {min((b - a, a, b) for a, b in enough if a == x) for x in {a for a, _ in enough}} | {min((b - a, a, b) for a, b in enough if b == x) for x in {b for _, b in enough}}
+    return [(full[a], full[b - 1] + 1, b" ".join(w for i in full[a:b] for w in found[i][1])) for _, a, b in sorted(shortest, key=lambda r: r[1:])]
+
+
+def test_runs_first_places_and_overlaps_match_brute_force(spark):
+    """Documents put together from a few sentences, so that runs repeat, overlap and stand in very many documents."""
+    rng = random.Random(12)
+    pool = [prose(rng, rng.randint(1, 14), dots=False) + rng.choice([". ", "! ", "\n"]) for _ in range(25)]
+    rows = [(i // 2 if i % 50 == 1 else i, "".join(rng.choices(pool, k=rng.randint(0, 12)) + [prose(rng, 5, dots=False)])) for i in range(300)]
+    rows += [(1000 + i, pool[0] + "".join(pool[:8])) for i in range(300)]
+    first = {}
+    for i, text in rows:
+        for _, _, run in slow_runs(passages.sentences(text)):
+            first[run] = min(first.get(run, i), i)
+    want = []
+    for i, text in rows:
+        found, seen, covered = passages.sentences(text), set(), set()
+        for start, end, run in slow_runs(found):
+            if first[run] < i or run in seen:
+                covered.update(range(start, end))
+            seen.add(run)
+        want.append((i, "".join(p for k, (p, _) in enumerate(found) if k not in covered), len(covered)))
+    out = passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(5))
+    assert sorted((r["doc_id"], r["text"], r["n_removed"]) for r in out.collect()) == sorted(want)
