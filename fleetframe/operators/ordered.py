@@ -137,6 +137,32 @@ def previous_in_order(df: DataFrame, group_cols: list[str], order_cols: list[str
             .drop("_carry", "_bucket"))
 
 
+def roc_curve(scored: DataFrame, group_cols: list[str], label_col: str, score_col: str,
+              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """One row per group and distinct score, from the highest on (``point`` 1): the rows of label 1 (``tp``) and of
+    other labels (``fp``) that score as much or more, and the ``positives`` and ``negatives`` of the group.
+    Null scores or labels are skipped."""
+    valid = scored.filter(F.col(label_col).isNotNull() & F.col(score_col).isNotNull())
+    pts = (valid.groupBy(*group_cols, score_col)
+           .agg(F.count_if(F.col(label_col) == 1).alias("_pos"), F.count_if(F.col(label_col) != 1).alias("_neg"))
+           .withColumn("_desc", -F.col(score_col).cast("double")))
+    totals = pts.groupBy(*group_cols).agg(F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"))
+    for name, weight in (("tp", F.col("_pos")), ("fp", F.col("_neg")), ("point", F.lit(1))):
+        pts = running_total(pts, group_cols, ["_desc"], weight, name, True, rows_per_bucket)
+    return pts.join(totals, group_cols).select(*group_cols, F.col("point").cast("long"), score_col, "tp", "fp", "positives", "negatives")
+
+
+def thin_curve(curve: DataFrame, group_cols: list[str], max_points: int) -> DataFrame:
+    """At most ``max_points`` points per group of a :func:`roc_curve`, for plotting: the last one in each square of a
+    grid.  The area below changes by less than 8 / ``max_points``."""
+    cells = max(max_points // 2, 1)
+    cell = lambda hits, all_: F.least(F.floor(F.try_divide(F.col(hits), F.col(all_)) * cells), F.lit(cells - 1))
+    columns = [c for c in curve.columns if c not in group_cols]
+    last = curve.groupBy(*group_cols, cell("tp", "positives").alias("_y"), cell("fp", "negatives").alias("_x")).agg(
+        F.max(F.struct("point", *[c for c in columns if c != "point"])).alias("_last"))
+    return last.select(*group_cols, *[F.col(f"_last.{c}").alias(c) for c in columns])
+
+
 def roc_auc(scored: DataFrame, group_cols: list[str], label_col: str, score_col: str,
             rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Trapezoidal area under the ROC curve per group; tied scores form one point.
