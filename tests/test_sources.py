@@ -5,7 +5,8 @@ import uuid
 
 import pytest
 
-from fleetframe.sources.files import normalize_header, read_delimited, read_snapshots
+from fleetframe.plans import land_use
+from fleetframe.sources.files import normalize_header, read_delimited, read_snapshots, snapshot_files
 from fleetframe.sources.media import scan_media
 
 
@@ -46,6 +47,35 @@ def test_snapshots_are_stamped_with_their_year(spark):
         read_snapshots(spark, os.path.join(folder, "none_*.csv")).count()
 
 
+def test_snapshots_are_stacked_by_column_name(spark):
+    """Made-up yearly files with other column orders, columns, charsets and line breaks in text."""
+    folder = _folder(spark)
+    files = {"use 2015 [a].csv": ("utf-8-sig", '지역,total_area,road_area\n청주 ,"1,000",5\n" ""b""\r\nc",7, 8 \n'),
+             "use_2016.csv": ("cp949", "road_area,지역,total_area\n5,청주,100\n"), "use_2017.csv": ("cp949", "road_area,지역,total_area\n-,단양,1e3\n"),
+             "use_2018.csv": ("utf-8", "total_area,지역\n9x,단양\n"), "notes.csv": ("utf-8", "지역,total_area\n청주,1\n")}
+    for name, (charset, text) in files.items():
+        with open(os.path.join(folder, name), "w", encoding=charset, newline="") as f:
+            f.write(text)
+    found = snapshot_files(spark, folder)
+    assert [f.encoding for f in found] == ["UTF-8", "UTF-8", "MS949", "MS949", "UTF-8"]
+    rows = {(r["year"], r["지역"]): (r["total_area"], r["road_area"]) for r in read_snapshots(spark, folder).collect()}
+    assert rows == {(2015, "청주 "): ("1,000", "5"), (2015, ' "b"\r\nc'): ("7", " 8 "), (2016, "청주"): ("100", "5"), (2017, "단양"): ("1e3", "-"),
+                    (2018, "단양"): ("9x", None), (None, "청주"): ("1", None)}
+
+
+def test_land_use_files_become_one_typed_table(spark):
+    folder = _folder(spark)
+    for name, text in {"a_2015.csv": 'region,total_area\nA,"1,000"\nB, 2.5 \n', "b_2016.csv": "road_area,region\n7,A\n12f,B\n", "c.csv": "region\nC\n"}.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    run = os.path.join(folder, "run")
+    rows = land_use.ingest_files(spark, f"{folder}/*.csv", run).collect()
+    assert len(rows) == 4 * len(land_use.MEASURES) == 232
+    assert {(r["year"], r["region"], r["measure"], r["value"]) for r in rows if r["value"] is not None} == {
+        (2015, "A", "total_area", 1000.0), (2015, "B", "total_area", 2.5), (2016, "A", "road_area", 7.0)}
+    assert [r["file_name"] for r in spark.read.parquet(f"{run}/skipped_files").collect()] == ["c.csv"]
+
+
 def test_media_catalogue_reads_split_and_class(spark):
     folder = _folder(spark)
     for split, cls, name in (("train", "good", "a.png"), ("test", "crack", "b.png"), ("test", "good", "c.png")):
