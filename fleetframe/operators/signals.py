@@ -102,18 +102,21 @@ def mel_filterbank(sr: int, n_fft: int, n_mels: int) -> np.ndarray:
     return weights
 
 
-def mel_power_udf(sr: int, n_fft: int, n_mels: int):
-    """A pandas UDF: power spectrum of a periodic-Hann windowed frame of
-    ``n_fft`` samples projected on ``n_mels`` mel bands."""
-    bank = mel_filterbank(sr, n_fft, n_mels)
+def mel_power_udf(n_fft: int, n_mels: int):
+    """A pandas UDF of frames and their sample rates: power spectrum of a periodic-Hann windowed
+    frame of ``n_fft`` samples projected on ``n_mels`` mel bands."""
     window = 0.5 - 0.5 * np.cos(2 * np.pi * np.arange(n_fft) / n_fft)
 
     @pandas_udf(ArrayType(DoubleType()))
-    def mel_power(frames: pd.Series) -> pd.Series:
+    def mel_power(frames: pd.Series, rates: pd.Series) -> pd.Series:
         if len(frames) == 0:
             return pd.Series([], dtype=object)
         block = np.stack([np.asarray(f, dtype=np.float64) for f in frames])
         power = np.abs(np.fft.rfft(block * window, axis=1)) ** 2
-        return pd.Series(list(power @ bank.T))
+        out = np.empty((len(frames), n_mels))
+        for rate in rates.unique():
+            own = (rates == rate).to_numpy()
+            out[own] = power[own] @ mel_filterbank(rate, n_fft, n_mels).T
+        return pd.Series(list(out))
 
     return mel_power

@@ -46,7 +46,7 @@ def process_box_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     stats = box_stats(stack_columns(raw, cols), ["column"], FENCE_K)
     out = _with_all_columns(spark, stats, cols)
     return out.select("column", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "q1", "median", "q3",
-                      "lo_whisker", "hi_whisker", F.coalesce("outliers", F.lit(0)).cast("long").alias("outliers"))
+                      "lo_whisker", "hi_whisker", F.col("outliers").cast("long"))
 
 
 def process_approx_fences(spark: SparkSession, sf_dir: str) -> DataFrame:

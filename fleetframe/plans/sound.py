@@ -56,8 +56,8 @@ def clip_spectrum(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spectra(load(spark, sf_dir)).select("clip_id", "machine", "label", "spectrum")
 
 
-def mel_images(clips: DataFrame, sr: int = 16000) -> DataFrame:
-    """Mel power of centred, zero-padded STFT frames in decibels relative to
+def mel_images(clips: DataFrame) -> DataFrame:
+    """Mel power, at each clip's own sample rate, of centred, zero-padded STFT frames in decibels relative to
     the clip's maximum, floored at -80 dB, scaled to 0..1, cropped or padded
     with zero frames to ``MEL_FRAMES``.  ``mel`` is frame-major."""
     pad = F.array_repeat(F.lit(0.0).cast("float"), N_FFT // 2)
@@ -65,9 +65,9 @@ def mel_images(clips: DataFrame, sr: int = 16000) -> DataFrame:
     count = (F.size(padded) - N_FFT) / HOP + 1
     starts = F.sequence(F.lit(0), F.floor(count).cast("int") - 1)
     framed = (clips.filter(F.col("samples").isNotNull() & (F.size("samples") > 0))
-              .select("clip_id", *INFO, F.posexplode(F.transform(starts, lambda t: F.slice(padded, t * HOP + 1, N_FFT)))
+              .select("clip_id", *INFO, "sample_rate", F.posexplode(F.transform(starts, lambda t: F.slice(padded, t * HOP + 1, N_FFT)))
                       .alias("frame", "chunk")))
-    power = framed.select("clip_id", *INFO, "frame", signals.mel_power_udf(sr, N_FFT, N_MELS)(F.col("chunk")).alias("p"))
+    power = framed.select("clip_id", *INFO, "frame", signals.mel_power_udf(N_FFT, N_MELS)(F.col("chunk"), F.col("sample_rate")).alias("p"))
     per_clip = power.groupBy("clip_id", *INFO).agg(
         F.max(F.array_max("p")).alias("_ref"),
         F.collect_list(F.when(F.col("frame") < MEL_FRAMES, F.struct("frame", "p"))).alias("_kept"))

@@ -46,3 +46,14 @@ def test_mel_image_shape_and_range(spark, sf_dir):
         mel = np.array(r["mel"])
         assert mel.shape == (sound.MEL_FRAMES, sound.N_MELS)
         assert mel.min() >= 0 and mel.max() <= 1 and math.isclose(mel.max(), 1.0)
+
+
+def test_mel_bands_follow_the_sample_rate(spark):
+    """One tone recorded at two rates peaks in the same band."""
+    rows = [(i, "fan", 0, rate, [math.sin(2 * math.pi * 3000 * t / rate) for t in range(rate)]) for i, rate in enumerate((16000, 32000))]
+    table = spark.createDataFrame(rows, "clip_id long, machine string, label int, sample_rate int, samples array<float>")
+    from fleetframe.operators.signals import mel_filterbank
+    for r in sound.mel_images(table).collect():
+        rate = (16000, 32000)[r["clip_id"]]
+        centre = mel_filterbank(rate, sound.N_FFT, sound.N_MELS)[int(np.argmax(r["mel"][10]))].argmax() * rate / sound.N_FFT
+        assert abs(centre - 3000) < 150
