@@ -299,3 +299,20 @@ def generation_prune_correlated(spark: SparkSession, sf_dir: str, threshold: flo
     rows = prune_correlated(ranking, matrix, threshold)
     return spark.createDataFrame(rows, "feature string, rank int, kept boolean, blocked_by string, "
                                        "r_with_blocker double")
+
+
+# ------------------------------------------------------------ comparison with peers
+
+def peer_performance(clean: DataFrame) -> DataFrame:
+    """Monthly output of each site against what the sites of its region made of their capacity in the same hours.
+    Hours that a site lacks do not count against it; ``performance`` is null where nothing was to be expected."""
+    peers = clean.groupBy("region", "ts").agg(F.coalesce(F.try_divide(F.sum("generation_mwh"), F.sum("capacity_mw")), F.lit(0.0)).alias("yield"))
+    month = F.trunc("ts", "month").alias("month")
+    rows = clean.join(peers, ["region", "ts"]).groupBy("region", "site_id", month).agg(
+        F.count("*").alias("hours"), F.sum("generation_mwh").alias("generation_mwh"), F.sum(F.col("capacity_mw") * F.col("yield")).alias("expected_mwh"))
+    return rows.withColumn("performance", F.try_divide("generation_mwh", "expected_mwh"))
+
+
+def generation_peer_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly performance of every site against its region, to find underperformers."""
+    return peer_performance(clean_hourly(read_table(spark, sf_dir, "generation_hourly")))
