@@ -9,6 +9,7 @@ document as often as the mix takes it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetframe.llm import decontaminate, line_dedup, mixing, quality, simhash
 from fleetframe.llm.frames import stored
@@ -21,8 +22,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each line of at least 10 characters stays in one document only."""
-    return line_dedup.drop_shared_lines(docs).select(*docs.columns)
+    """Each line of at least 10 characters stays in one document only; documents that this leaves with too few words go."""
+    left = line_dedup.drop_shared_lines(docs)
+    return left.where((F.col("n_dropped") == 0) | (mixing.word_count("text") >= quality.MIN_WORDS)).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
