@@ -125,10 +125,10 @@ def mix(docs: DataFrame) -> DataFrame:
     name = spare_name(docs, "size")
     docs_sized = docs.withColumn(name, word_count("text"))
     sizes = stored(docs.select("doc_id", "source", word_count("text").alias("size")), "mix-sizes")
-    chosen = choose_copies(sizes).where("copies > 0").select(F.struct("doc_id", "source", "size").alias("key"), "copies")
-    same = [docs_sized[a].eqNullSafe(chosen["key"][b]) for a, b in (("doc_id", "doc_id"), ("source", "source"), (name, "size"))]
-    copy = spare_name(docs, "copy")
-    return (docs_sized.join(chosen, same[0] & same[1] & same[2]).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    key, copies, copy = (spare_name(docs, stem) for stem in ("key", "copies", "copy"))
+    chosen = choose_copies(sizes).where("copies > 0").select(F.struct("doc_id", "source", "size").alias(key), F.col("copies").alias(copies))
+    same = [docs_sized[a].eqNullSafe(chosen[key][b]) for a, b in (("doc_id", "doc_id"), ("source", "source"), (name, "size"))]
+    return (docs_sized.join(chosen, same[0] & same[1] & same[2]).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies).cast("int"))))
             .select(*docs.columns))
 
 

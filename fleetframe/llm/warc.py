@@ -168,7 +168,7 @@ def records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The records below ``folder``/archives: ``page_id``, ``url``, ``record_type``,
     ``refers_to``, length and SHA-1 of the full payload, and the payload (null for
-    revisits).  A damaged record raises an error."""
+    revisits).  A damaged record raises an error, and so does a folder whose files are not those of the manifest, in number, name or size."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,6 +195,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     table = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
     schema = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
     files = spark.read.schema("path string, modificationTime timestamp, length long, content binary").format("binaryFile").load(f"{folder}/archives")
+    there = files.select(F.substring_index("path", "/", -1).alias("name"), "length")  # lists the files without reading them
+    wrong = spark.read.parquet(f"{folder}/manifest").join(there, "name", "full").where(~F.col("bytes").eqNullSafe(F.col("length"))).orderBy("name").limit(5).collect()
+    if wrong:
+        raise ValueError(f"archives differ from the manifest: {', '.join(row['name'] for row in wrong)}")
     return files.select("content").mapInArrow(parse, schema)
 
 

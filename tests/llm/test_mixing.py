@@ -59,3 +59,10 @@ def test_mix_repeats_rows(spark):
     assert out.columns == docs.columns
     assert sorted(r["size"] for r in out.where("source = 'x' and text is not null").collect()) == [1, 1, 1]
     assert mixing.mix(docs.where("false")).count() == 0
+
+
+def test_any_column_name_may_stand_beside_the_text(spark):
+    names = ("key", "copies", "copy", "size", "target", "place")
+    docs = spark.createDataFrame([(i, "a b c", "xy"[i % 2], *names) for i in range(9)], "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    out = mixing.mix(docs)
+    assert out.columns == docs.columns and {tuple(r)[3:] for r in out.collect()} == {names}

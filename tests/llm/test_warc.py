@@ -54,3 +54,18 @@ def test_damage_is_noticed():
     with pytest.raises(ValueError, match="damaged"):
         list(warc.records(gzip.compress(data)))
     assert FileSystem.from_uri("/tmp")[1] == "/tmp"
+
+
+def test_archives_must_match_their_manifest(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "SHARD_BYTES", 150_000)
+    warc.write_archives(spark.createDataFrame(ROWS, "page_id long, url string, html string"), str(tmp_path), file_bytes=1000)
+    files = sorted((tmp_path / "archives").glob("*.warc.gz"))
+    assert warc.read_archives(spark, str(tmp_path)).count() == len(ROWS)
+    whole = files[1].read_bytes()
+    files[1].write_bytes(b"")
+    with pytest.raises(ValueError, match=files[1].name):
+        warc.read_archives(spark, str(tmp_path))
+    files[1].write_bytes(whole)
+    files[1].with_name("more.warc.gz").write_bytes(whole)
+    with pytest.raises(ValueError, match="more"):
+        warc.read_archives(spark, str(tmp_path))
