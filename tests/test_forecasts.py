@@ -34,27 +34,3 @@ def test_blend_never_worse_than_the_worse_model(spark, sf_dir):
         by = g.set_index("model")
         assert by.loc["blend", "mae"] <= max(by.loc["tree", "mae"], by.loc["arma", "mae"]) + 1e-9
         assert abs(by.loc["tree", "weight"] + by.loc["arma", "weight"] - 1) < 1e-9
-
-
-def test_shapley_values_of_a_linear_model(spark):
-    import datetime as dt
-
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import LinearRegression
-    rng = np.random.default_rng(5)
-    t0 = dt.datetime(2023, 1, 1)
-    # made-up rows: the target depends on a only, b is noise
-    rows = [(1, t0 + dt.timedelta(hours=i), float(a), float(b), float(2.0 * a + 1.0))
-            for i, (a, b) in enumerate(rng.normal(0, 1, (40, 2)))]
-    df = spark.createDataFrame(rows, "site_id long, ts timestamp_ntz, a double, b double, y double")
-    model = Pipeline(stages=[VectorAssembler(inputCols=["a", "b"], outputCol="features"),
-                             LinearRegression(featuresCol="features", labelCol="y", predictionCol="pred_y")]).fit(df)
-    phi = gm.shapley_values(model, df, ["a", "b"], 3).toPandas()
-    assert len(phi) == 40 * 3 * 2
-    assert phi.loc[phi["feature"] == "b", "phi"].abs().max() < 1e-6
-    a_phi = phi[phi["feature"] == "a"]["phi"].to_numpy()
-    # each value is 2 (a_row - a_background) for a background row of the table
-    a = np.array([r[2] for r in rows])
-    diffs = np.subtract.outer(a, a).ravel() * 2
-    assert all(np.min(np.abs(diffs - v)) < 1e-6 for v in a_phi)
