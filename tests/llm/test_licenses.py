@@ -1,3 +1,4 @@
+import random
 import re
 
 from fleetframe.llm import licenses
@@ -33,3 +34,29 @@ def test_named_notices_match_brute_force(spark, tmp_path, odd_dir):
     assert out[900]["score"] == 1 and 0 < out[902]["score"] < 1 and out[0]["score"] == 0
     check(spark, odd_dir, spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").collect())
     assert licenses.scan(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_all_labels_and_scores_match_brute_force(spark):
+    """Files put together from licence words, whole texts and texts with a changed word."""
+    rng = random.Random(3)
+    every = licenses.NAMED + licenses.IMPLIED
+    vocabulary = [w for _, key, _ in every for w in key.split()]
+    rows = [" ".join(rng.choices(vocabulary, k=30) + rng.choice(every)[1].split() + rng.choices(vocabulary, k=9)) for _ in range(80)]
+    for _, _, text in every:
+        words = text.split()
+        words[-1] = "changed"
+        rows += [f"Copyright 2020. {text}.", "x " + " ".join(words)]
+
+    def scores(words):
+        for label, key, text in every:
+            key, text = key.split(), text.split()
+            before = next(i for i in range(len(text)) if text[i:i + len(key)] == key)
+            for i in range(len(words)):
+                if words[i:i + len(key)] == key:
+                    at = i - before
+                    yield label, i, round(sum(0 <= at + j < len(words) and words[at + j] == w for j, w in enumerate(text)) / len(text), 9)
+
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    for r in licenses.scan(table).collect():
+        words = re.findall("[a-z0-9]+", rows[r["doc_id"]].lower())
+        assert sorted((p["label"], p["start"], round(p["score"], 9)) for p in r["places"]) == sorted(scores(words))
