@@ -9,12 +9,18 @@ more than the radius has bits: within the radius at least one block is equal, so
 blocks misses none.  The pairs within the radius are verified by the similarity of their
 weighted shingles.
 
+A window is only compared with the items whose shingles it holds.
+
+Scripts without blanks between words (Chinese, Japanese, Thai and others) count every
+character as a word.  An item of fewer than five words is one shingle, its whole sequence.
+The SimHash of a single shingle is its hash, so such an item is found where the sequence stands.
+
 The benchmark is a query set: its shingles are broadcast in blocks of bounded size, and
 documents are read once for each.  Nothing groups documents by shingle, so a passage
 that stands in very many documents is no hot key.
 
-Defined results: null texts match nothing; items of fewer than five words are skipped, as
-ordinary prose would match them; repeated rows and repeated items are reported once.
+Defined results: null texts and texts without words match nothing; repeated rows and
+repeated items are reported once.
 """
 
 from __future__ import annotations
@@ -32,12 +38,22 @@ MIN_SIMILARITY = 0.8
 RADIUS = 20
 #: Shingles in one broadcast block of the benchmark, about 8 million bytes.
 BLOCK_SHINGLES = 250_000
+#: Starts of windows that are cut out of a text together, which bounds the memory for long repetitive texts.
+SPAN = 256
+#: Characters of scripts that put no blanks between words: Thai, Lao, Burmese, Khmer, kana, Chinese characters.
+UNSPACED = (r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}"
+            r"\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]")
+
 
+def text_words(text: str) -> Column:
+    """The words of column ``text``, with every character of an unspaced script as a word."""
+    return plain_words(F.regexp_replace(text, UNSPACED, " $0 "))
 
-def shingles(words: Column) -> Column:
-    """The hash of every run of SHINGLE words, in order."""
-    starts = lambda w: F.when(F.size(w) >= SHINGLE, F.sequence(F.lit(1), F.size(w) - SHINGLE + 1)).otherwise(F.array().cast("array<int>"))
-    return let(words, lambda w: F.transform(starts(w), lambda i: F.xxhash64(F.slice(w, i, SHINGLE))))
+
+def shingles(words: Column, length: int = SHINGLE) -> Column:
+    """The hash of every run of ``length`` words, in order."""
+    starts = lambda w: F.when(F.size(w) >= length, F.sequence(F.lit(1), F.size(w) - length + 1)).otherwise(F.array().cast("array<int>"))
+    return let(words, lambda w: F.transform(starts(w), lambda i: F.xxhash64(F.slice(w, i, length))))
 
 
 def simhash(hashes: Column) -> Column:
@@ -79,19 +95,54 @@ def window_starts(at: Column, size: Column, length: Column, min_similarity: floa
     return F.flatten(F.transform(at, up_to))
 
 
-def windows(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Places (doc_id, text_hash, start, words) of item-sized windows with enough shingles of items of that size."""
-    index = items.select("words", F.explode("hashes").alias("shingle")).distinct()
-    size = index.count()
-    places = docs.select("doc_id", "text_hash", F.size("hashes").alias("length"), F.posexplode_outer("hashes").alias("pos", "shingle"))
+def lookup(places: DataFrame, index: DataFrame) -> DataFrame:
+    """``places`` joined with ``index`` on ``shingle``; the index is broadcast in blocks of about BLOCK_SHINGLES rows."""
+    blocks_needed = index.count() // BLOCK_SHINGLES + 1
     found = None
-    for block in range(size // BLOCK_SHINGLES + 1):
-        part = index.where(F.pmod("shingle", F.lit(size // BLOCK_SHINGLES + 1)) == block)
-        some = places.join(F.broadcast(part), "shingle").select("doc_id", "text_hash", "length", "words", "pos")
+    for block in range(blocks_needed):
+        part = index.where(F.pmod(F.xxhash64("shingle", "item"), F.lit(blocks_needed)) == block)
+        some = places.join(F.broadcast(part), "shingle")
         found = some if found is None else found.union(some)
-    held = found.groupBy("doc_id", "text_hash", "length", "words").agg(F.sort_array(F.collect_set("pos")).alias("at"))
+    return found
+
+
+def windows(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """Places (doc_id, text_hash, item, words, start) of item-sized windows that hold enough shingles of the item."""
+    index = items.select("item", "words", F.explode("hashes").alias("shingle")).distinct()
+    places = docs.select("doc_id", "text_hash", F.size("hashes").alias("length"), F.posexplode("hashes").alias("pos", "shingle"))
+    held = lookup(places, index).groupBy("doc_id", "text_hash", "length", "item", "words").agg(F.sort_array(F.collect_set("pos")).alias("at"))
     starts = let(F.col("at"), lambda at: window_starts(at, F.col("words") - SHINGLE + 1, F.col("length"), min_similarity))
-    return held.select("doc_id", "text_hash", F.explode(starts).alias("start"), "words")
+    return held.select("doc_id", "text_hash", "item", "words", F.explode(starts).alias("start"))
+
+
+def cut_windows(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``places`` with the shingles of each window (``own``); of equal windows in a text the first stays.
+    Texts are cut into spans first, and the spans into windows."""
+    spans = places.groupBy("doc_id", "text_hash", "item", "words", F.expr(f"start div {SPAN}").cast("int").alias("span")).agg(F.collect_list("start").alias("starts"))
+    keys = spans.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.collect_list(F.struct("item", "words", "span", "starts")).alias("spans"))
+    texts = docs.withColumn("text_hash", F.xxhash64("text"))
+    near = texts.join(keys, texts["doc_id"].eqNullSafe(keys["id"]) & (texts["text_hash"] == keys["hash"]))
+    cut = let(shingles(text_words("text")), lambda h: F.transform("spans", lambda s: F.struct(
+        s["item"].alias("item"), s["words"].alias("words"), s["span"].alias("span"), s["starts"].alias("starts"),
+        F.slice(h, s["span"] * SPAN + 1, s["words"] + SPAN).alias("part"))))
+    pieces = near.select("doc_id", "text_hash", F.explode(cut).alias("c")).select("doc_id", "text_hash", "c.*")
+    own = F.slice("part", F.col("start") - F.col("span") * SPAN + 1, F.col("words") - SHINGLE + 1)
+    cut_out = pieces.select("doc_id", "text_hash", "item", "words", "span", "part", F.explode("starts").alias("start")).select(
+        "doc_id", "text_hash", "item", "words", "start", own.alias("own"))
+    return cut_out.groupBy("doc_id", "text_hash", "item", "words", F.xxhash64("own").alias("own_hash")).agg(
+        F.min("start").alias("start"), F.any_value("own").alias("own")).drop("own_hash")
+
+
+def find_short_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """First places of the items of fewer than SHINGLE words, which must stand in the text word for word."""
+    found = None
+    for n in sorted(r["words"] for r in items.select("words").distinct().collect()):  # at most SHINGLE - 1 lengths
+        index = items.where(F.col("words") == n).select("item", F.xxhash64("w").alias("shingle"))
+        places = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(shingles(text_words("text"), n)).alias("start_word", "shingle"))
+        some = lookup(places, index).groupBy("doc_id", "text_hash", "item").agg(F.min("start_word").alias("start_word")).select(
+            "*", F.lit(n).alias("n_words"), F.lit(1.0).alias("similarity"), F.lit(0).alias("bits"))
+        found = some if found is None else found.union(some)
+    return found
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -99,33 +150,35 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MI
     ``text``): a row per document and item with its best place (``start_word``,
     ``n_words``), ``similarity`` and differing ``bits``.  ``text_hash`` tells apart
     rows that share a ``doc_id``."""
-    items = benchmark.select("item_id", plain_words("text").alias("w")).select("item_id", F.size("w").alias("words"), shingles(F.col("w")).alias("hashes"))
-    items = stored(items.where(F.size("hashes") > 0).withColumn("print", simhash(F.col("hashes"))).withColumn("blocks", blocks(F.col("print"))), "benchmark")
-    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), shingles(plain_words("text")).alias("hashes"))
-    places = stored(windows(hashed, items, min_similarity).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "words")).alias("places")), "windows")
-
-    keys = places.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "places")
-    texts = docs.withColumn("text_hash", F.xxhash64("text"))
-    near = texts.join(keys, texts["doc_id"].eqNullSafe(keys["id"]) & (texts["text_hash"] == keys["hash"]))
-    cut = let(shingles(plain_words("text")), lambda h: F.transform("places", lambda p: F.struct(
-        p["start"].alias("start"), p["words"].alias("words"), F.slice(h, p["start"] + 1, p["words"] - SHINGLE + 1).alias("own"))))
-    cut = stored(near.select("doc_id", "text_hash", F.explode(cut).alias("c")).select("doc_id", "text_hash", "c.*")
-                 .withColumn("own_print", simhash(F.col("own"))), "windows").withColumn("own_blocks", blocks(F.col("own_print")))
+    split = benchmark.select("item_id", text_words("text").alias("w")).where(F.size("w") > 0)
+    # Items with equal words are looked up once, under the hash of their words.
+    named = stored(split.groupBy(F.xxhash64("w").alias("item"), "w").agg(F.collect_set("item_id").alias("ids"), F.max(F.col("item_id").isNull()).alias("unnamed"))
+                   .withColumn("words", F.size("w")), "benchmark")
+    items = named.where(F.col("words") >= SHINGLE).select("item", "words", shingles(F.col("w")).alias("hashes"))
+    items = stored(items.withColumn("print", simhash(F.col("hashes"))).withColumn("blocks", blocks(F.col("print"))), "benchmark")
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), shingles(text_words("text")).alias("hashes"))
+    places = stored(windows(hashed, items, min_similarity), "windows")
+    cut = stored(cut_windows(docs, places).withColumn("own_print", simhash(F.col("own"))), "windows").withColumn("own_blocks", blocks(F.col("own_print")))
 
     cells = lambda df, name: df.select("*", F.posexplode(name).alias("block", "value"))
-    met = cells(cut, "own_blocks").join(cells(items, "blocks"), ["words", "block", "value"])
+    met = cells(cut, "own_blocks").join(cells(items.drop("words"), "blocks"), ["item", "block", "value"])
     first = F.size(F.filter(F.sequence(F.lit(0), F.col("block")), lambda i: F.get("own_blocks", i) == F.get("blocks", i))) == 1  # each pair once
     bits = F.bit_count(F.col("own_print").bitwiseXOR(F.col("print")))
     close = met.where(first & (bits <= RADIUS)).select(
-        "doc_id", "text_hash", "item_id", F.struct(similarity(F.col("own"), F.col("hashes")).alias("similarity"), (-F.col("start")).alias("before"),
-                                                   F.col("words").alias("n_words"), bits.alias("bits")).alias("m"))
-    return (close.where(F.col("m.similarity") >= min_similarity).groupBy("doc_id", "text_hash", "item_id").agg(F.max("m").alias("m"))
-            .select("doc_id", "text_hash", "item_id", (-F.col("m.before")).alias("start_word"), "m.n_words", "m.similarity", "m.bits"))
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    found = find_items(docs.select("doc_id", "text"), benchmark).select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
+        "doc_id", "text_hash", "item", F.struct(similarity(F.col("own"), F.col("hashes")).alias("similarity"), (-F.col("start")).alias("before"),
+                                                F.col("words").alias("n_words"), bits.alias("bits")).alias("m"))
+    best = (close.where(F.col("m.similarity") >= min_similarity).groupBy("doc_id", "text_hash", "item").agg(F.max("m").alias("m"))
+            .select("doc_id", "text_hash", "item", (-F.col("m.before")).alias("start_word"), "m.n_words", "m.similarity", "m.bits"))
+    short = find_short_items(docs, named.where(F.col("words") < SHINGLE))
+    ids = named.select("item", F.explode(F.when(F.col("unnamed"), F.concat("ids", F.array(F.lit(None)))).otherwise(F.col("ids"))).alias("item_id"))
+    return (best if short is None else best.union(short)).join(ids, "item").select("doc_id", "text_hash", "item_id", "start_word", "n_words", "similarity", "bits")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = SHINGLE) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item of ``min_words`` or more.  Shorter
+    items, such as a bare answer, stand in ordinary prose too and say nothing about a leak."""
+    telling = benchmark.where(F.size(text_words("text")) >= min_words)
+    found = find_items(docs.select("doc_id", "text"), telling).select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
     found = stored(found, "contaminated")
     return docs.join(found, docs["doc_id"].eqNullSafe(found["id"]) & (F.xxhash64(docs["text"]) == found["hash"]), "left_anti")
 
