@@ -39,7 +39,7 @@ RADIUS = 20
 #: Shingles in one broadcast block of the benchmark, about 8 million bytes.
 BLOCK_SHINGLES = 250_000
 #: Starts of windows that are cut out of a text together, which bounds the memory for long repetitive texts.
-SPAN = 256
+SPAN = 1024
 #: Characters of scripts that put no blanks between words: Thai, Lao, Burmese, Khmer, kana, Chinese characters.
 UNSPACED = (r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}"
             r"\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]")
@@ -116,7 +116,7 @@ def windows(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SIMIL
 
 
 def cut_windows(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``places`` with the shingles of each window (``own``); of equal windows in a text the first stays.
+    """``places`` with the shingles of each window (``own``); of equal windows in a span the first stays.
     Texts are cut into spans first, and the spans into windows."""
     spans = places.groupBy("doc_id", "text_hash", "item", "words", F.expr(f"start div {SPAN}").cast("int").alias("span")).agg(F.collect_list("start").alias("starts"))
     keys = spans.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.collect_list(F.struct("item", "words", "span", "starts")).alias("spans"))
@@ -126,11 +126,11 @@ def cut_windows(docs: DataFrame, places: DataFrame) -> DataFrame:
         s["item"].alias("item"), s["words"].alias("words"), s["span"].alias("span"), s["starts"].alias("starts"),
         F.slice(h, s["span"] * SPAN + 1, s["words"] + SPAN).alias("part"))))
     pieces = near.select("doc_id", "text_hash", F.explode(cut).alias("c")).select("doc_id", "text_hash", "c.*")
-    own = F.slice("part", F.col("start") - F.col("span") * SPAN + 1, F.col("words") - SHINGLE + 1)
-    cut_out = pieces.select("doc_id", "text_hash", "item", "words", "span", "part", F.explode("starts").alias("start")).select(
-        "doc_id", "text_hash", "item", "words", "start", own.alias("own"))
-    return cut_out.groupBy("doc_id", "text_hash", "item", "words", F.xxhash64("own").alias("own_hash")).agg(
-        F.min("start").alias("start"), F.any_value("own").alias("own")).drop("own_hash")
+    own = lambda start: F.slice("part", start - F.col("span") * SPAN + 1, F.col("words") - SHINGLE + 1)
+    hashed = F.sort_array(F.transform("starts", lambda start: F.struct(F.xxhash64(own(start)).alias("own"), start.alias("start"))))
+    unlike = let(hashed, lambda all_: F.filter(all_, lambda x, i: (i == 0) | (F.get(all_, i - 1)["own"] != x["own"])))
+    return (pieces.select("doc_id", "text_hash", "item", "words", "span", "part", F.explode(unlike).alias("first"))
+            .select("doc_id", "text_hash", "item", "words", F.col("first.start").alias("start"), own(F.col("first.start")).alias("own")))
 
 
 def find_short_items(docs: DataFrame, items: DataFrame) -> DataFrame:
