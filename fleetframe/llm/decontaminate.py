@@ -109,7 +109,7 @@ def lookup(places: DataFrame, index: DataFrame) -> DataFrame:
 def windows(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Places (doc_id, text_hash, item, words, start) of item-sized windows that hold enough shingles of the item."""
     index = items.select("item", "words", F.explode("hashes").alias("shingle")).distinct()
-    places = docs.select("doc_id", "text_hash", F.size("hashes").alias("length"), F.posexplode("hashes").alias("pos", "shingle"))
+    places = docs.select("doc_id", "text_hash", F.size("hashes").alias("length"), F.posexplode_outer("hashes").alias("pos", "shingle"))
     held = lookup(places, index).groupBy("doc_id", "text_hash", "length", "item", "words").agg(F.sort_array(F.collect_set("pos")).alias("at"))
     starts = let(F.col("at"), lambda at: window_starts(at, F.col("words") - SHINGLE + 1, F.col("length"), min_similarity))
     return held.select("doc_id", "text_hash", "item", "words", F.explode(starts).alias("start"))
@@ -138,7 +138,7 @@ def find_short_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     found = None
     for n in sorted(r["words"] for r in items.select("words").distinct().collect()):  # at most SHINGLE - 1 lengths
         index = items.where(F.col("words") == n).select("item", F.xxhash64("w").alias("shingle"))
-        places = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(shingles(text_words("text"), n)).alias("start_word", "shingle"))
+        places = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode_outer(shingles(text_words("text"), n)).alias("start_word", "shingle"))
         some = lookup(places, index).groupBy("doc_id", "text_hash", "item").agg(F.min("start_word").alias("start_word")).select(
             "*", F.lit(n).alias("n_words"), F.lit(1.0).alias("similarity"), F.lit(0).alias("bits"))
         found = some if found is None else found.union(some)
