@@ -115,11 +115,15 @@ def windows(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SIMIL
     return held.select("doc_id", "text_hash", "item", "words", F.explode(starts).alias("start"))
 
 
-def cut_windows(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``places`` with the shingles of each window (``own``); of equal windows in a span the first stays.
-    Texts are cut into spans first, and the spans into windows."""
+def by_document(places: DataFrame) -> DataFrame:
+    """``places`` as one row per text (``id``, ``hash``), its starts grouped by item and span."""
     spans = places.groupBy("doc_id", "text_hash", "item", "words", F.expr(f"start div {SPAN}").cast("int").alias("span")).agg(F.collect_list("start").alias("starts"))
-    keys = spans.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.collect_list(F.struct("item", "words", "span", "starts")).alias("spans"))
+    return spans.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.collect_list(F.struct("item", "words", "span", "starts")).alias("spans"))
+
+
+def cut_windows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The windows of :func:`by_document` with their shingles (``own``); of equal windows in a span the first stays.
+    Texts are cut into spans first, and the spans into windows."""
     texts = docs.withColumn("text_hash", F.xxhash64("text"))
     near = texts.join(keys, texts["doc_id"].eqNullSafe(keys["id"]) & (texts["text_hash"] == keys["hash"]))
     cut = let(shingles(text_words("text")), lambda h: F.transform("spans", lambda s: F.struct(
@@ -157,7 +161,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MI
     items = named.where(F.col("words") >= SHINGLE).select("item", "words", shingles(F.col("w")).alias("hashes"))
     items = stored(items.withColumn("print", simhash(F.col("hashes"))).withColumn("blocks", blocks(F.col("print"))), "benchmark")
     hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), shingles(text_words("text")).alias("hashes"))
-    places = stored(windows(hashed, items, min_similarity), "windows")
+    # Stored, so that Spark knows the size and broadcasts the places while they are few, in place of shuffling texts.
+    places = stored(by_document(windows(hashed, items, min_similarity)), "windows")
     cut = stored(cut_windows(docs, places).withColumn("own_print", simhash(F.col("own"))), "windows").withColumn("own_blocks", blocks(F.col("own_print")))
 
     cells = lambda df, name: df.select("*", F.posexplode(name).alias("block", "value"))
