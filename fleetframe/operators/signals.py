@@ -44,12 +44,19 @@ def frame_signal(clips: DataFrame, id_col: str, samples: str, size: Column, hop:
         F.col("_f.samples").alias("samples"))
 
 
+#: Samples that one FFT call takes at most (unless a single frame has more).  The call needs several times their memory.
+BLOCK_SAMPLES = 1_000_000
+
+
 def _stack_by_length(frames: pd.Series):
-    """Group frames of equal length so each group is one 2-D FFT call."""
-    lengths = frames.map(len)
-    for length in lengths.unique():
-        idx = np.flatnonzero(lengths.to_numpy() == length)
-        yield idx, np.stack([np.asarray(frames.iloc[i], dtype=np.float64) for i in idx]) if len(idx) else None
+    """Group frames of equal length into blocks of at most ``BLOCK_SAMPLES``, each for one 2-D FFT call."""
+    lengths = frames.map(len).to_numpy()
+    for length in np.unique(lengths):
+        same = np.flatnonzero(lengths == length)
+        step = max(BLOCK_SAMPLES // max(length, 1), 1)
+        for start in range(0, len(same), step):
+            idx = same[start:start + step]
+            yield idx, np.stack([np.asarray(frames.iloc[i], dtype=np.float64) for i in idx])
 
 
 @pandas_udf(ArrayType(DoubleType()))

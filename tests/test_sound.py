@@ -57,3 +57,20 @@ def test_mel_bands_follow_the_sample_rate(spark):
         rate = (16000, 32000)[r["clip_id"]]
         centre = mel_filterbank(rate, sound.N_FFT, sound.N_MELS)[int(np.argmax(r["mel"][10]))].argmax() * rate / sound.N_FFT
         assert abs(centre - 3000) < 150
+
+
+def test_spectra_of_many_frames_take_little_more_memory_than_the_result():
+    import tracemalloc
+
+    import numpy as np
+    import pandas as pd
+
+    from fleetframe.operators.signals import hann_amplitude
+    # made-up noise: 600 frames of a second
+    frames = pd.Series(list(np.random.default_rng(5).normal(size=(600, 16000)).astype("float32")))
+    tracemalloc.start()
+    out = hann_amplitude.func(frames)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    print("peak MB", peak / 1e6)
+    assert peak < 2.5 * sum(a.nbytes for a in out)
