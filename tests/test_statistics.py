@@ -38,6 +38,24 @@ def test_correlation_matrix_with_nulls_ties_and_constants(spark):
     assert got[("y", "y")]["pearson"] == 1.0 and got[("y", "x")]["spearman"] == got[("x", "y")]["spearman"]
 
 
+def test_rows_of_a_frequent_value_are_ranked_in_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from fleetframe.operators.correlation import average_ranks, rank_keys
+    from fleetframe.session import new_run_dir
+    rng = np.random.default_rng(3)
+    # made-up measures: one is 0 all night and has ties by day, the other has no ties
+    day = np.where(rng.random(4000) < 0.6, 0.0, rng.integers(1, 5000, 4000) / 10)
+    pdf = pd.DataFrame({"day": day, "noise": day + rng.normal(0, 40, 4000)})
+    rows = spark.createDataFrame(pdf)
+    got = {(r["a"], r["b"]): r for r in correlation_matrix(rows, ["day", "noise"]).collect()}
+    for method in ("pearson", "spearman"):
+        assert math.isclose(got["day", "noise"][method], pdf.corr(method=method).loc["day", "noise"], rel_tol=1e-9)
+    values = rows.select(F.monotonically_increasing_id().alias("_row"), F.lit(0).alias("_c"), F.col("day").alias("_v")).cache()
+    ranks = average_ranks(values.select("_c", "_v"), new_run_dir(spark, "test"))
+    assert rank_keys(values, ranks, 4000).groupBy("_key", "_v").count().agg(F.max("count")).first()[0] < 40
+
+
 def test_student_t_p_matches_known_values():
     from fleetframe.functions.stats import student_t_two_sided_p
     assert abs(student_t_two_sided_p(-0.996685, 4) - 0.375327) < 1e-6
