@@ -49,3 +49,9 @@ def test_stream_reads_part_files_and_rejects_trailing_text(spark, tmp_path):
     telemetry.run_ingest(spark, str(tmp_path), "telemetry.parquet", out)
     got = telemetry.read_samples(spark, out).collect()
     assert len(got) == 4 and {r["inverter_id"] for r in got} == {"01"}
+
+
+def test_a_table_for_model_fits_is_spread_over_tasks(spark):
+    from fleetframe.session import new_run_dir, write_and_reload
+    rows = write_and_reload(spark.range(0, 1000, 1, 1), f"{new_run_dir(spark, 'test')}/rows", rows_per_file=100)
+    assert len(rows.inputFiles()) == 10 and rows.count() == 1000
