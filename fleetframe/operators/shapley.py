@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetframe.operators.boosting import BoostedTrees
+
 
 class Path(NamedTuple):
     """The way to a leaf: what it adds to the prediction and, for each feature asked on the way, the range (above, up to) and
@@ -31,6 +33,9 @@ class Path(NamedTuple):
 
 def read_paths(model, folder: str, spark) -> list[Path]:
     """The paths of a fitted boosted-tree or forest ``model`` with numeric features, which is saved to ``folder`` to read its nodes."""
+    if isinstance(model, BoostedTrees):
+        model.save(spark, folder)
+        return list(own_paths(model))
     model.write().save(folder)
     nodes = {}
     for row in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect():  # a model's nodes
@@ -52,6 +57,24 @@ def read_paths(model, folder: str, spark) -> list[Path]:
     return out
 
 
+def own_paths(model: BoostedTrees) -> Iterator[Path]:
+    for tree, weight in zip(model.trees, model.weights):
+        ways = [(0, 0, {})]
+        while ways:
+            level, at, asked = ways.pop()
+            if level == len(tree.features):
+                yield Path(weight * tree.values[at], tuple(asked), *(tuple(x[i] for x in asked.values()) for i in range(3)))
+                continue
+            feature, cut = int(tree.features[level][at]), tree.thresholds[level][at]
+            if cut == inf:  # not split: all rows go left
+                ways.append((level + 1, 2 * at, asked))
+                continue
+            above, upto, share = asked.get(feature, (-inf, inf, 1.0))
+            left, right = tree.rows[level + 1][2 * at:2 * at + 2] / tree.rows[level][at]
+            ways += [(level + 1, 2 * at, asked | {feature: (above, min(upto, cut), share * left)}),
+                     (level + 1, 2 * at + 1, asked | {feature: (max(above, cut), upto, share * right)})]
+
+
 def path_table(path: Path) -> np.ndarray:
     """Values of the path's features (columns) for every combination of features met (bits of the row number)."""
     m = len(path.features)
