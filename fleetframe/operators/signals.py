@@ -2,7 +2,7 @@
 
 Framing is pure Spark (``transform``/``slice``/``explode``), so a clip is
 cut where it lies and each output row holds one frame only.  The Fourier
-transforms run in Arrow-batched pandas UDFs on one frame per row with NumPy;
+transforms run in Arrow-batched UDFs on one frame per row with NumPy;
 averaging over frames uses MLlib's ``Summarizer``, a JVM-side aggregate
 that combines partially before the shuffle.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -48,31 +49,38 @@ def frame_signal(clips: DataFrame, id_col: str, samples: str, size: Column, hop:
 BLOCK_SAMPLES = 1_000_000
 
 
-def _stack_by_length(frames: pd.Series):
-    """Group frames of equal length into blocks of at most ``BLOCK_SAMPLES``, each for one 2-D FFT call."""
-    lengths = frames.map(len).to_numpy()
-    for length in np.unique(lengths):
-        same = np.flatnonzero(lengths == length)
-        step = max(BLOCK_SAMPLES // max(length, 1), 1)
-        for start in range(0, len(same), step):
-            idx = same[start:start + step]
-            yield idx, np.stack([np.asarray(frames.iloc[i], dtype=np.float64) for i in idx])
+def amplitudes(frames: pa.Array) -> pa.Array:
+    """Amplitude spectra of a batch of frames (null for a null or empty one).  They are written in place into the memory of
+    the result, so a task needs little more than one batch of frames and their spectra."""
+    lengths = np.nan_to_num(frames.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
+    samples, starts = frames.flatten().to_numpy(zero_copy_only=False), np.cumsum(lengths) - lengths
+    ends = np.concatenate([[0], np.cumsum(lengths // 2)])
+    out = np.empty(ends[-1])
+    for n in np.unique(lengths[lengths > 0]):
+        same = np.flatnonzero(lengths == n)
+        window = 0.5 - 0.5 * np.cos(2 * np.pi * np.arange(n) / n)
+        step = max(BLOCK_SAMPLES // n, 1)
+        for some in (same[i:i + step] for i in range(0, len(same), step)):
+            block = samples[starts[some][:, None] + np.arange(n)].astype(np.float64) * window
+            amp = 4.0 * np.abs(np.fft.rfft(block, axis=1))[:, : n // 2] / n
+            for i, own in zip(some, amp):
+                out[ends[i]:ends[i + 1]] = own
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(out), mask=pa.array(lengths == 0))
 
 
-@pandas_udf(ArrayType(DoubleType()))
-def hann_amplitude(frames: pd.Series) -> pd.Series:
+@F.arrow_udf(ArrayType(DoubleType()))
+def frame_amplitude(frames: pa.Array) -> pa.Array:
     """One-sided amplitude 4 |DFT_k| / N, k = 0..N/2-1, of a periodic-Hann
     windowed frame."""
-    out = [None] * len(frames)
-    for idx, block in _stack_by_length(frames):
-        n = block.shape[1]
-        if n == 0:
-            continue
-        window = 0.5 - 0.5 * np.cos(2 * np.pi * np.arange(n) / n)
-        amp = 4.0 * np.abs(np.fft.rfft(block * window, axis=1))[:, : n // 2] / n
-        for j, i in enumerate(idx):
-            out[i] = amp[j]
-    return pd.Series(out)
+    return amplitudes(frames)
+
+
+@pandas_udf(ArrayType(DoubleType()))
+def hann_amplitude(frames: pd.Series) -> pd.Series:
+    """:func:`frame_amplitude` for frames held by pandas, which take several times the memory."""
+    found = amplitudes(pa.array(frames))
+    values, ends = found.values.to_numpy(), found.offsets.to_numpy()
+    return pd.Series([values[a:b] if known else None for a, b, known in zip(ends, ends[1:], found.is_valid().to_pylist())])
 
 
 def mean_spectrum(amplitudes: DataFrame, id_col: str, amp: str, keep: list[str] = ()) -> DataFrame:

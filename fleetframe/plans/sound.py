@@ -48,7 +48,7 @@ def clip_frames(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def spectra(clips: DataFrame, keep: list[str] = INFO) -> DataFrame:
     framed = signals.frame_signal(clips, "clip_id", "samples", F.col("sample_rate"), keep=keep)
-    amps = framed.select("clip_id", *keep, signals.hann_amplitude(F.col("samples")).alias("amp"))
+    amps = framed.select("clip_id", *keep, signals.frame_amplitude(F.col("samples")).alias("amp"))
     return signals.mean_spectrum(amps, "clip_id", "amp", keep)
 
 

@@ -74,3 +74,19 @@ def test_spectra_of_many_frames_take_little_more_memory_than_the_result():
     tracemalloc.stop()
     print("peak MB", peak / 1e6)
     assert peak < 2.5 * sum(a.nbytes for a in out)
+
+
+def test_spectra_of_a_batch_share_one_block_of_memory():
+    """Frames of several lengths, a null and an empty one, in one batch: no spectrum is held twice."""
+    import numpy as np
+    import pyarrow as pa
+
+    from fleetframe.operators.signals import frame_amplitude
+    frames = [np.sin(np.arange(n) * 0.7).astype("float32") for n in (16, 9, 16)]
+    batch = pa.array([frames[0], None, frames[1], [], frames[2]], pa.list_(pa.float32()))
+    out = frame_amplitude.func(batch)
+    assert out.is_valid().to_pylist() == [True, False, True, False, True] and len(out.values) == 8 + 4 + 8
+    for got, frame in zip(out.drop_null().to_pylist(), frames):
+        n = len(frame)
+        window = 0.5 - 0.5 * np.cos(2 * np.pi * np.arange(n) / n)
+        assert np.allclose(got, 4 * np.abs(np.fft.rfft(frame * window))[: n // 2] / n)
