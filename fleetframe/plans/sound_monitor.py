@@ -42,7 +42,7 @@ def second_spectra(clips: DataFrame) -> DataFrame:
     """log(1 + amplitude) of every full second of each clip; a clip of less than a second keeps its padded one."""
     frames = signals.frame_signal(clips, "clip_id", "samples", F.col("sample_rate"), keep=["machine", "sample_rate"])
     frames = frames.where((F.col("frame") == 0) | (F.col("n_real") == F.col("sample_rate")))
-    loud = F.transform(F.slice(signals.hann_amplitude("samples"), 1, BANDS), lambda a: F.log1p(a).cast("float"))
+    loud = F.transform(F.slice(signals.frame_amplitude("samples"), 1, BANDS), lambda a: F.log1p(a).cast("float"))
     frames = frames.select("clip_id", "machine", F.col("frame").alias("second"), loud.alias("spectrum"))
     return frames.withColumn("spectrum", F.concat("spectrum", F.array_repeat(F.lit(0.0).cast("float"), BANDS - F.size("spectrum"))))
 
